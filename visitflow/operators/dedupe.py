@@ -31,10 +31,13 @@ def dedupe_visits(sessions: DataFrame, with_copies: bool = False) -> DataFrame:
     even a visitor with a third of all rows is spread over many keys. The top-1 filter is
     planned as a partial per-partition limit before the shuffle.
 
-    Adds ``hit_count`` (and ``copies`` when asked) to the input columns.
+    Adds ``hit_count`` (unless the input already carries it, computed before narrowing away
+    ``hits``) and, when asked, ``copies``.
     """
     w = Window.partitionBy(*VISIT_KEY).orderBy(*_keep_order())
-    ranked = sessions.withColumn("hit_count", hit_count()).withColumn("_rn", F.row_number().over(w))
+    if "hit_count" not in sessions.columns:
+        sessions = sessions.withColumn("hit_count", hit_count())
+    ranked = sessions.withColumn("_rn", F.row_number().over(w))
     if with_copies:
         ranked = ranked.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*VISIT_KEY)))
     return ranked.where(F.col("_rn") == 1).drop("_rn")

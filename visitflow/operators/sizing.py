@@ -1,0 +1,23 @@
+"""Size-checked broadcast.
+
+A broadcast side must fit in every executor's memory at any scale, so it is broadcast only
+after counting it: under the bound it gets the hint; above it, the plan keeps a shuffle join
+and adaptive execution decides from the measured size at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension table may hold and still be broadcast.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    Counts with a limit, so the check reads at most ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

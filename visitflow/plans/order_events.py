@@ -21,6 +21,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow import schemas
+from visitflow.functions import utc_date
 from visitflow.operators import audit as audit_ops
 from visitflow.operators.flatten import event_extract, flatten_sessions
 from visitflow.operators.joins import (
@@ -38,7 +40,7 @@ from visitflow.operators.orders import (
     order_extract,
 )
 from visitflow.sources.sinks import append_text_table
-from visitflow.sources.tables import read_sessions, read_transactions
+from visitflow.sources.tables import Sources, read_sessions, read_transactions
 from visitflow.sources.workspace import Workspace
 
 JOIN_KEYS = ["order_id", "user_id", "item_sku"]
@@ -118,8 +120,9 @@ def run_order_events(
         )
         audit_ops.append_import_logs(workspace, [ev_log, tx_log])
     else:
-        sessions = read_sessions(spark, sessions_path)
         transactions = read_transactions(spark, transactions_path)
+    # The audit describes the whole source; the flatten reads only the fields it uses.
+    sessions = read_sessions(spark, sessions_path, schemas.FLATTEN_SESSIONS)
 
     events_unnest = workspace.replace("events_unnest", flatten_sessions(sessions))
     workspace.replace("orders", build_orders(transactions))
@@ -148,3 +151,106 @@ def run_order_events(
     result = with_purchase_flag(project(full, OUTPUT_COLUMNS))
     written = append_text_table(workspace, target, result)
     return OrderEventsRun(events=result, written=written, workspace=workspace, join_audit=join_audit)
+
+
+def _run(spark: SparkSession, data_dir: str, job: str, audit: bool = True) -> OrderEventsRun:
+    src = Sources(spark, data_dir)
+    ws = Workspace.for_run(spark, job)
+    return run_order_events(spark, src.path("ga_sessions"), src.path("transactions"), ws, audit=audit)
+
+
+def order_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-events rows, typed, after appending them to the run's target table."""
+    return _run(spark, data_dir, "order_events").events
+
+
+def order_events_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job; returns the all-text rows it appended to the target."""
+    return _run(spark, data_dir, "order_events_end_to_end").written
+
+
+def join_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The join-log row of one audited run of the order-events job."""
+    run = _run(spark, data_dir, "join_audit")
+    return run.workspace.read(audit_ops.JOIN_LOGS)
+
+
+def import_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The import-log rows (one per source read) of one audited run of the order-events job."""
+    run = _run(spark, data_dir, "import_audit")
+    return run.workspace.read(audit_ops.IMPORT_LOGS)
+
+
+def audited_visit_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event and order extracts joined on the visit alone, with suffixed SKU columns.
+
+    Keys order_id and user_id are compared as text, null matching null; the SKU is on both
+    sides, so it comes out as item_sku_x and item_sku_y. Appends one join-log row.
+    """
+    ws = Workspace.for_run(spark, "audited_join")
+    src = Sources(spark, data_dir)
+    left = event_extract(flatten_sessions(src.sessions(schemas.FLATTEN_SESSIONS)))
+    right = order_side_extract(src.transactions())
+    keys = ["order_id", "user_id"]
+    output = ["order_id", "user_id", "item_sku_x", "item_sku_y", "event_action", "item_price"]
+    check_inputs(left, right, keys, None)
+    full = ws.replace("visit_join_full", full_join(left, right, keys))
+    result = project(full, output)
+    audit_ops.append_join_log(
+        ws,
+        JoinAudit(
+            df1_shape=(left.count(), len(left.columns)),
+            df2_shape=(right.count(), len(right.columns)),
+            join_columns=keys,
+            output_columns=output,
+            result_shape=(full.count(), len(full.columns)),
+            duplicated_rows=duplicated_rows(full),
+        ),
+    )
+    return result
+
+
+PREVIEW_ORDER = OUTPUT_COLUMNS[:1] + ["order_id", "user_id", "item_sku", "event_action", "item_price",
+                                      "traffic_source", "user_country", "device_category", "is_purchase"]
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a total order over every column, nulls first.
+
+    Planned as a per-partition top-n followed by one merge, never a full sort.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
+
+
+def order_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five order-event rows in a repeatable order."""
+    src = Sources(spark, data_dir)
+    events = order_events_from_sources(src.sessions(schemas.FLATTEN_SESSIONS), src.transactions())
+    return preview(events.select(*PREVIEW_ORDER)).select(*events.columns)
+
+
+def load_by_day(events: DataFrame, workspace: Workspace, target: str) -> DataFrame:
+    """Replace, in a target divided by ``load_date``, exactly the dates ``events`` produces.
+
+    Uses dynamic partition overwrite: files are staged and the produced dates are swapped in
+    when the write commits, so a run that stops part way changes nothing, a rerun completes
+    every date, and no date keeps rows of two runs. Other dates are left alone.
+    """
+    rows = events.withColumn("load_date", utc_date("event_timestamp_utc"))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_date")
+        .parquet(workspace.path(target))
+    )
+    produced = rows.select("load_date").distinct()
+    loaded = workspace.read(target)
+    return loaded.join(produced, on="load_date", how="left_semi").select(*rows.columns)
+
+
+def order_events_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order events by visit day, idempotently; returns the target's produced dates."""
+    src = Sources(spark, data_dir)
+    ws = Workspace.for_run(spark, "order_events_daily")
+    events = order_events_from_sources(src.sessions(schemas.FLATTEN_SESSIONS), src.transactions())
+    return load_by_day(events, ws, "orders_items_events_daily")

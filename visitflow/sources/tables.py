@@ -37,13 +37,15 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CATALOG).parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
+def read_shards(
+    spark: SparkSession, path: str, first_day: str, last_day: str, schema: StructType = schemas.SESSIONS
+) -> DataFrame:
     """Visits whose export shard ``date`` ('YYYYMMDD') lies in [first_day, last_day].
 
     The range is a plain filter on ``date``: Parquet row-group statistics skip other shards,
     and on a folder partitioned by ``date`` it becomes partition pruning.
     """
-    return read_sessions(spark, path).where(F.col("date").between(first_day, last_day))
+    return read_sessions(spark, path, schema).where(F.col("date").between(first_day, last_day))
 
 
 class Sources:
