@@ -10,7 +10,9 @@ from visitflow.functions import category_level
 CART_ACTION = "Add to Cart"
 
 
-def flatten_sessions(sessions: DataFrame, hit_types: tuple[str, ...] = ("EVENT",)) -> DataFrame:
+def flatten_sessions(
+    sessions: DataFrame, hit_types: tuple[str, ...] = ("EVENT",), carry: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per product of each hit whose type is exactly one of ``hit_types``.
 
     A hit with an empty or null product list keeps one row with null item columns; a visit
@@ -27,6 +29,7 @@ def flatten_sessions(sessions: DataFrame, hit_types: tuple[str, ...] = ("EVENT",
         F.col("trafficSource.medium").alias("traffic_medium"),
         F.col("geoNetwork.country").alias("user_country"),
         F.col("device.deviceCategory").alias("device_category"),
+        *[F.col(c) for c in carry],
         F.explode(F.filter("hits", lambda h: h["type"].isin(types))).alias("hit"),
     )
     rows = hits.select("*", F.explode_outer("hit.product").alias("p"))
@@ -54,6 +57,7 @@ def flatten_sessions(sessions: DataFrame, hit_types: tuple[str, ...] = ("EVENT",
         .alias("transaction_revenue_currency"),
         "user_country",
         "device_category",
+        *carry,
     )
 
 

@@ -69,3 +69,14 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Where a file stream should watch for ``path``: its folder, and a name filter when
+    ``path`` is a single file (a stream source watches folders for new files)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return str(hpath.getParent().toString()), hpath.getName()
+    return path, None
