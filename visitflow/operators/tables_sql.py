@@ -118,3 +118,14 @@ FROM e JOIN o
  AND e.visitor_id IS NOT DISTINCT FROM o.user_id
  AND e.item_sku IS NOT DISTINCT FROM o.item_sku
 """
+
+EVENT_EXTRACT_SQL = f"""
+SELECT event_timestamp_utc, event_action, event_label, item_sku, visitor_id AS user_id,
+       visit_id AS order_id, traffic_source, traffic_medium, user_country, device_category
+FROM ({FLAT_EVENTS_SQL})
+"""
+
+FLAT_EVENTS_WITH_SHARD_SQL = FLAT_EVENTS_SQL.replace(
+    "s.device.deviceCategory AS device_category",
+    "s.device.deviceCategory AS device_category,\n  strptime(s.date, '%Y%m%d')::DATE AS shard_date",
+)
