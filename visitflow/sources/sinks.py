@@ -87,6 +87,9 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# On read, an unquoted empty field becomes the null marker and then null, while a quoted
+# empty field stays ''. The marker is a control character that text values never hold.
+CSV_NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -94,7 +97,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": CSV_NULL_MARKER,
     "emptyValue": "",
     "mode": "FAILFAST",
 }
