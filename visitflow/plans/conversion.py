@@ -41,7 +41,11 @@ def _user_conversion(events: DataFrame, key_cols: list, names: list[str]) -> Dat
         .distinct()
         .withColumn("bought", F.lit(1))
     )
-    joined = seen.join(bought, on=[*names, "visitor_id"], how="left")
+    # Null keys are values here (a null brand is a group), so they must match null-safely.
+    cond = seen["visitor_id"] == bought["visitor_id"]
+    for n in names:
+        cond = cond & seen[n].eqNullSafe(bought[n])
+    joined = seen.join(bought, on=cond, how="left").select(*[seen[n] for n in names], seen["visitor_id"], "bought")
     return joined.groupBy(*names).agg(
         F.count(F.lit(1)).alias("users"), F.count("bought").alias("buyers")
     ).withColumn("rate", F.col("buyers") / F.col("users"))
