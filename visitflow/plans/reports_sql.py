@@ -5,7 +5,7 @@ They restate each report's definition directly (window dedupe, unnest, group by)
 Spark plans' scale devices such as pre-dedupe features or chunked timelines.
 """
 
-from visitflow.operators.tables_sql import FLAT_EVENTS_SQL, ORDERS_SQL, parse_number_sql
+from visitflow.operators.tables_sql import FLAT_EVENTS_SQL, ORDERS_SQL, parse_number_sql, parse_time_sql
 
 # Each visit once: the copy from the earliest shard (then start, number, hit count).
 UNIQUE_VISITS_SQL = """
@@ -313,3 +313,142 @@ SELECT c.cohort, CAST(date_diff('day', c.cohort, w.week) / 7 AS INTEGER) AS week
        count(*) AS active, count(*) / s.cohort_size AS retention
 FROM w JOIN c USING (fullVisitorId) JOIN s USING (cohort) GROUP BY 1, 2, 3
 """
+
+LANDING_PAGE_SQL = f"""
+SELECT split_part(list_filter(hits, lambda h: h.hitNumber = 1)[1].page.pagePath, '?', 1) AS landing_page,
+       count(*) AS visits, count(*) FILTER (WHERE carted) AS cart_visits,
+       (count(*) FILTER (WHERE carted)) / count(*) AS rate
+FROM ({VISIT_FLAGS_SQL}) GROUP BY ALL
+"""
+
+PROMOTION_CLICK_THROUGH_SQL = f"""
+WITH uv AS ({UNIQUE_VISITS_SQL}),
+h AS (SELECT uv.fullVisitorId, uv.visitId, x.h FROM uv, LATERAL (SELECT unnest(uv.hits) AS h) x),
+c AS (SELECT fullVisitorId, visitId, h.eventInfo.eventLabel AS promotion, count(*) AS clicks, min(h.hitNumber) AS first_click
+      FROM h WHERE h.type = 'EVENT' AND h.eventInfo.eventAction = 'Promotion Click' GROUP BY ALL),
+k AS (SELECT fullVisitorId, visitId, max(h.hitNumber) AS last_cart
+      FROM h WHERE h.type = 'EVENT' AND h.eventInfo.eventAction = 'Add to Cart' GROUP BY ALL)
+SELECT promotion, CAST(sum(clicks) AS BIGINT) AS clicks, count(*) AS visits,
+       count(*) FILTER (WHERE k.last_cart > c.first_click) AS carted_after,
+       (count(*) FILTER (WHERE k.last_cart > c.first_click)) / count(*) AS rate
+FROM c LEFT JOIN k USING (fullVisitorId, visitId) GROUP BY ALL
+"""
+
+TIME_TO_CART_SQL = f"""
+WITH uv AS ({UNIQUE_VISITS_SQL}),
+h AS (SELECT uv.fullVisitorId, uv.visitStartTime, x.h FROM uv, LATERAL (SELECT unnest(uv.hits) AS h) x
+      WHERE x.h.type = 'EVENT' AND x.h.eventInfo.eventAction IN ('Quickview Click', 'Product Click', 'Add to Cart')),
+p AS (SELECT fullVisitorId, visitStartTime * 1000000 + h.time * 1000 AS t_us,
+             h.eventInfo.eventAction = 'Add to Cart' AS is_cart, unnest(h.product).productSKU AS item_sku FROM h),
+f AS (SELECT fullVisitorId, item_sku, min(t_us) AS first_us FROM p
+      WHERE NOT is_cart AND item_sku IS NOT NULL AND t_us IS NOT NULL GROUP BY ALL),
+c AS (SELECT f.fullVisitorId, f.item_sku, f.first_us, min(p.t_us) AS cart_us
+      FROM f JOIN p ON p.fullVisitorId = f.fullVisitorId AND p.item_sku = f.item_sku
+      WHERE p.is_cart AND p.t_us >= f.first_us GROUP BY ALL)
+SELECT fullVisitorId AS user_id, item_sku, make_timestamp(first_us) AS first_interaction,
+       make_timestamp(cart_us) AS first_cart, (cart_us - first_us) / 1000000 AS seconds
+FROM c
+"""
+
+PRICE_VARIANTS_SQL = f"""
+WITH p AS (SELECT unnest(h.product) AS p FROM (SELECT unnest(hits) AS h FROM ({UNIQUE_VISITS_SQL}))),
+x AS (SELECT p.productSKU AS item_sku, p.productPrice AS price, c.list_price_micros AS list_price
+      FROM p LEFT JOIN product_catalog c ON c.sku = p.productSKU WHERE p.productSKU IS NOT NULL)
+SELECT item_sku, count(DISTINCT price) AS prices, min(price) AS min_price, max(price) AS max_price,
+       max(list_price) AS list_price,
+       count(*) FILTER (WHERE price IS NOT NULL AND list_price IS NOT NULL AND price != list_price) AS off_list
+FROM x GROUP BY ALL
+"""
+
+CATALOG_RECONCILIATION_SQL = """
+WITH h AS (SELECT DISTINCT unnest(x.h.product).productSKU AS sku
+           FROM (SELECT unnest(hits) AS h FROM ga_sessions) x),
+hh AS (SELECT sku FROM h WHERE sku IS NOT NULL),
+c AS (SELECT DISTINCT sku FROM product_catalog WHERE sku IS NOT NULL),
+a AS (SELECT sku, sku IN (SELECT sku FROM hh) AS in_hits, sku IN (SELECT sku FROM c) AS in_catalog
+      FROM (SELECT sku FROM hh UNION SELECT sku FROM c)),
+m AS (SELECT upper(trim(sku)) AS norm, min(sku) AS match FROM c GROUP BY ALL)
+SELECT a.sku, a.in_hits, a.in_catalog,
+       CASE WHEN in_hits AND in_catalog THEN 'ok' WHEN in_catalog THEN 'never_seen'
+            WHEN m.match IS NOT NULL THEN 'variant' ELSE 'unknown' END AS status,
+       CASE WHEN in_catalog THEN a.sku ELSE m.match END AS canonical_sku
+FROM a LEFT JOIN m ON m.norm = upper(trim(a.sku))
+"""
+
+_VISIT_SKU_SETS = """
+SELECT DISTINCT visitor_id, visit_id, item_sku FROM e WHERE {cond}
+"""
+
+CO_VIEWED_PAIRS_SQL = f"""
+WITH e AS ({UNIQUE_EVENTS_SQL}), s AS ({_VISIT_SKU_SETS.format(cond=_INTERACTION)})
+SELECT a.item_sku AS sku_a, b.item_sku AS sku_b, count(*) AS visits, count(DISTINCT a.visitor_id) AS users
+FROM s a JOIN s b ON a.visitor_id = b.visitor_id AND a.visit_id = b.visit_id AND a.item_sku < b.item_sku
+GROUP BY ALL HAVING count(*) >= 3
+"""
+
+BASKET_PAIRS_SQL = f"""
+WITH e AS ({UNIQUE_EVENTS_SQL}), s AS ({_VISIT_SKU_SETS.format(cond=_PURCHASE)}),
+n AS (SELECT count(*) AS n FROM (SELECT DISTINCT visitor_id, visit_id FROM s)),
+single AS (SELECT item_sku, count(*) AS k FROM s GROUP BY ALL),
+pairs AS (SELECT a.item_sku AS antecedent, b.item_sku AS consequent, count(*) AS both
+          FROM s a JOIN s b ON a.visitor_id = b.visitor_id AND a.visit_id = b.visit_id AND a.item_sku != b.item_sku
+          GROUP BY ALL HAVING count(*) >= 3)
+SELECT p.antecedent, p.consequent, p.both, p.both / sa.k AS confidence,
+       (p.both / sa.k) / (sc.k / (SELECT n FROM n)) AS lift
+FROM pairs p JOIN single sa ON sa.item_sku = p.antecedent JOIN single sc ON sc.item_sku = p.consequent
+"""
+
+ZONED_TIMES_SQL = f"""
+SELECT ts_text, parsed, CAST(parsed AS DATE) AS utc_date FROM (
+  SELECT ts_text, {parse_time_sql('ts_text')} AS parsed
+  FROM (SELECT DISTINCT event_timestamp_utc AS ts_text FROM transactions WHERE event_timestamp_utc IS NOT NULL)
+)
+"""
+
+RESESSIONIZE_SQL = f"""
+WITH v AS (SELECT fullVisitorId, visitId, visitStartTime, hit_count,
+                  visitStartTime + coalesce(floor(list_max(list_transform(hits, lambda h: h.time)) / 1000), 0) AS visit_end
+           FROM ({UNIQUE_VISITS_SQL})),
+p AS (SELECT *, max(visit_end) OVER (PARTITION BY fullVisitorId ORDER BY visitStartTime, visitId
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM v),
+s AS (SELECT *, CASE WHEN prev_end IS NULL OR visitStartTime > prev_end + 1800 THEN 1 ELSE 0 END AS starts FROM p),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY fullVisitorId ORDER BY visitStartTime, visitId
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_number FROM s)
+SELECT fullVisitorId AS user_id, CAST(session_number AS INTEGER) AS session_number,
+       make_timestamp(min(visitStartTime) * 1000000) AS session_start, count(*) AS visits,
+       CAST(sum(hit_count) AS BIGINT) AS hits
+FROM n GROUP BY 1, 2
+"""
+
+_TOUCHES = f"""
+WITH o AS ({HIT_ORDERS_SQL}),
+v AS (SELECT fullVisitorId, visitId, visitStartTime, trafficSource.source AS source, trafficSource.medium AS medium
+      FROM ({UNIQUE_VISITS_SQL})),
+t AS (SELECT o.id, o.revenue, o.source AS own_source, o.medium AS own_medium, v.*
+      FROM o JOIN v ON v.fullVisitorId = o.fullVisitorId
+       AND v.visitStartTime >= o.visitStartTime - 2592000
+       AND (v.visitStartTime < o.visitStartTime OR (v.visitStartTime = o.visitStartTime AND v.visitId <= o.visitId)))
+"""
+
+FIRST_TOUCH_SQL = _TOUCHES + """
+SELECT source, medium, count(*) AS orders, CAST(sum(revenue) AS BIGINT) AS revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY visitStartTime, visitId) AS rn FROM t
+) WHERE rn = 1 GROUP BY ALL
+"""
+
+LAST_TOUCH_SQL = _TOUCHES + """
+, nd AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY visitStartTime DESC, visitId DESC) AS rn
+         FROM t WHERE source IS DISTINCT FROM '(direct)'),
+picked AS (SELECT o.id, o.revenue, lt.source, lt.medium FROM o
+           LEFT JOIN (SELECT id, source, medium FROM nd WHERE rn = 1) lt ON lt.id = o.id
+           WHERE lt.id IS NOT NULL
+           UNION ALL
+           SELECT o.id, o.revenue, o.source, o.medium FROM o WHERE o.id NOT IN (SELECT id FROM nd))
+SELECT source, medium, count(*) AS orders, CAST(sum(revenue) AS BIGINT) AS revenue FROM picked GROUP BY ALL
+"""
+
+LINEAR_TOUCH_SQL = _TOUCHES + """
+, n AS (SELECT id, count(*) AS n FROM t GROUP BY ALL)
+SELECT source, medium, sum(1.0 / n.n) AS orders, sum(revenue * 1.0 / n.n) AS revenue
+FROM t JOIN n USING (id) GROUP BY ALL
+"""
