@@ -452,3 +452,95 @@ LINEAR_TOUCH_SQL = _TOUCHES + """
 SELECT source, medium, sum(1.0 / n.n) AS orders, sum(revenue * 1.0 / n.n) AS revenue
 FROM t JOIN n USING (id) GROUP BY ALL
 """
+
+_EXPORT_COLUMNS = [
+    "event_timestamp_utc", "event_category", "event_action", "event_label", "item_sku", "item_name",
+    "item_category", "item_category_l1", "item_category_l2", "item_category_l3", "item_price",
+    "item_quantity", "visitor_id", "visit_id", "traffic_source", "traffic_medium", "transaction_id",
+    "transaction_revenue_currency", "user_country", "device_category",
+]
+_NUMBERS = ("item_price", "item_quantity", "transaction_revenue_currency", "visit_id")
+
+
+def _typed(c: str) -> str:
+    if c == "event_timestamp_utc":
+        return f"{parse_time_sql(c)} AS {c}"
+    if c in _NUMBERS:
+        return f"{parse_number_sql(c)} AS {c}"
+    return f"nullif({c}, '') AS {c}"
+
+
+_FAILED_NUMBER = " OR ".join(
+    f"({c} IS NOT NULL AND {c} != '' AND {parse_number_sql(c)} IS NULL)" for c in _NUMBERS
+)
+
+TYPED_EXPORT_SQL = f"""
+SELECT {', '.join(_typed(c) for c in _EXPORT_COLUMNS)},
+       NOT ({parse_time_sql('event_timestamp_utc')} IS NULL OR {parse_number_sql('visit_id')} IS NULL
+            OR {_FAILED_NUMBER}) AS parse_ok
+FROM transactions
+"""
+
+MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} = '') AS empties, count(*) AS total_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) > 0 AS any_missing FROM transactions"
+    for c in _EXPORT_COLUMNS
+)
+
+_ORDER_EVENT_COLUMNS = [
+    "event_timestamp_utc", "order_id", "user_id", "event_action", "item_sku", "item_price",
+    "traffic_source", "user_country", "device_category", "is_purchase",
+]
+
+
+def _order_events_sql() -> str:
+    from visitflow.operators.tables_sql import ORDER_EVENTS_SQL
+
+    return ORDER_EVENTS_SQL
+
+
+ORDER_EVENTS_TEXT_SQL = f"""
+SELECT strftime(event_timestamp_utc, '%Y-%m-%d %H:%M:%S') AS event_timestamp_utc, order_id, user_id,
+       event_action, item_sku, CAST(item_price AS VARCHAR) AS item_price, traffic_source, user_country,
+       device_category, CAST(is_purchase AS VARCHAR) AS is_purchase
+FROM ({_order_events_sql()})
+"""
+
+ORDER_EVENTS_BY_DAY_SQL = f"""
+SELECT *, CAST(event_timestamp_utc AS DATE) AS load_date FROM ({_order_events_sql()})
+"""
+
+PREVIEW_SQL = f"""
+SELECT * FROM ({_order_events_sql()})
+ORDER BY {', '.join(f'{c} ASC NULLS FIRST' for c in _ORDER_EVENT_COLUMNS)} LIMIT 5
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT 'events_unnest' AS table_name, (SELECT count(*) FROM ({FLAT_EVENTS_SQL})) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM ({FLAT_EVENTS_SQL}))) AS distinct_rows,
+       (SELECT count(*) FROM ({FLAT_EVENTS_SQL})) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({FLAT_EVENTS_SQL}))) AS duplicated_rows
+UNION ALL
+SELECT 'transactions', (SELECT count(*) FROM transactions), (SELECT count(*) FROM (SELECT DISTINCT * FROM transactions)),
+       (SELECT count(*) FROM transactions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transactions))
+UNION ALL
+SELECT 'orders_items_events', (SELECT count(*) FROM ({_order_events_sql()})),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_order_events_sql()}))),
+       (SELECT count(*) FROM ({_order_events_sql()})) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_order_events_sql()})))
+"""
+
+ORDERS_TEXT_SQL = f"""
+SELECT CAST(order_date AS VARCHAR) AS order_date, CAST(order_id AS VARCHAR) AS order_id, user_id,
+       CAST(revenue_sum AS VARCHAR) AS revenue_sum
+FROM ({ORDERS_SQL})
+"""
+
+HOURLY_INTERACTIONS_SQL = f"""
+WITH h AS (SELECT uv.fullVisitorId, uv.visitStartTime, x.h FROM ({UNIQUE_VISITS_SQL}) uv,
+           LATERAL (SELECT unnest(uv.hits) AS h) x
+           WHERE x.h.type = 'EVENT' AND x.h.eventInfo.eventAction IN ('Quickview Click', 'Product Click')),
+p AS (SELECT fullVisitorId, visitStartTime * 1000000 + h.time * 1000 AS t_us, unnest(h.product).productSKU AS item_sku FROM h)
+SELECT make_timestamp((t_us // 3600000000) * 3600000000) AS window_start, item_sku,
+       count(*) AS interactions, count(DISTINCT fullVisitorId) AS visitors
+FROM p WHERE item_sku IS NOT NULL AND t_us IS NOT NULL GROUP BY ALL
+"""
