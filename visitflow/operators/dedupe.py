@@ -22,24 +22,22 @@ def _keep_order():
     return [F.col("date"), F.col("visitStartTime"), F.col("visitNumber"), F.col("hit_count")]
 
 
-def dedupe_visits(sessions: DataFrame, with_copies: bool = False) -> DataFrame:
+def dedupe_visits(sessions: DataFrame) -> DataFrame:
     """One row per (fullVisitorId, visitId): the copy with the smallest shard ``date``.
 
     Ties go to the smaller visitStartTime, then visitNumber, then hit count. Callers should
     project the columns they need before calling this, so the one shuffle on the visit key
-    moves narrow rows. A visit key is one visit, so no key holds more than its few copies:
-    even a visitor with a third of all rows is spread over many keys. The top-1 filter is
-    planned as a partial per-partition limit before the shuffle.
+    moves narrow rows. A visitor with a third of all rows is spread over many visit keys, and
+    the top-1 filter is planned as a partial per-partition limit before the shuffle, so even a
+    visit exported a huge number of times sends at most one row per map task.
 
-    Adds ``hit_count`` (unless the input already carries it, computed before narrowing away
-    ``hits``) and, when asked, ``copies``.
+    Adds ``hit_count`` unless the input already carries it (computed before narrowing away
+    ``hits``).
     """
     w = Window.partitionBy(*VISIT_KEY).orderBy(*_keep_order())
     if "hit_count" not in sessions.columns:
         sessions = sessions.withColumn("hit_count", hit_count())
     ranked = sessions.withColumn("_rn", F.row_number().over(w))
-    if with_copies:
-        ranked = ranked.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*VISIT_KEY)))
     return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 

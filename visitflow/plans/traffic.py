@@ -88,9 +88,10 @@ def _shard_day(date_col: str = "date"):
 def late_arrivals(sessions: DataFrame) -> DataFrame:
     """Per export shard: rows, late rows, the largest lateness, re-exported rows and repeats.
 
-    Lateness is the shard day minus the visit's day in the shop's UTC-7 zone. One shuffle on
-    the visit key gives each row its visit's first shard; the per-(shard, visit) counts reuse
-    that partitioning, and the final per-shard sums are map-side combined.
+    Lateness is the shard day minus the visit's day in the shop's UTC-7 zone. Rows are first
+    counted per (shard, visit) with a map-side partial aggregate, so even a visit exported a
+    huge number of times reaches the window as at most one row per shard; the window over a
+    visit's shards then finds its first shard.
     """
     rows = sessions.select(
         "fullVisitorId",
@@ -98,18 +99,19 @@ def late_arrivals(sessions: DataFrame) -> DataFrame:
         "date",
         F.datediff(_shard_day(), local_date_from_seconds("visitStartTime")).alias("lateness"),
     )
-    first = rows.withColumn("first_date", F.min("date").over(Window.partitionBy("fullVisitorId", "visitId")))
-    per_visit = first.groupBy("date", "fullVisitorId", "visitId").agg(
+    per_visit = rows.groupBy("date", "fullVisitorId", "visitId").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("lateness") > 0).alias("late"),
         F.max("lateness").alias("max_late"),
-        F.count_if(F.col("date") > F.col("first_date")).alias("reexported"),
     )
-    return per_visit.groupBy("date").agg(
+    first = per_visit.withColumn("first_date", F.min("date").over(Window.partitionBy("fullVisitorId", "visitId")))
+    return first.groupBy("date").agg(
         F.sum("n").cast("bigint").alias("total_rows"),
         F.sum("late").cast("bigint").alias("late_rows"),
         F.greatest(F.coalesce(F.max("max_late"), F.lit(0)), F.lit(0)).cast("int").alias("max_days_late"),
-        F.sum("reexported").cast("bigint").alias("reexported_rows"),
+        F.sum(F.when(F.col("date") > F.col("first_date"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias(
+            "reexported_rows"
+        ),
         F.sum(F.col("n") - 1).cast("bigint").alias("repeats"),
     )
 
