@@ -285,7 +285,7 @@ WITH t AS (
   WHERE x.h.type = 'TRANSACTION' AND x.h.transaction.transactionId IS NOT NULL
 )
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY visitStartTime, visitId, n) AS rn FROM t
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY visitStartTime, visitId, n, revenue, fullVisitorId, source, medium) AS rn FROM t
 ) WHERE rn = 1
 """
 

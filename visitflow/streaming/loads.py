@@ -214,15 +214,15 @@ def start_hourly_interactions(
 ) -> StreamingQuery:
     """Count interactions per hour window as visits arrive, each visit once.
 
-    Re-exported copies of a visit are dropped by streaming deduplication on the visit key and
-    start time, with state kept for ``lateness`` of event time; copies and late rows arriving
-    within that bound still count once.
+    Re-exported copies of a visit are dropped by streaming deduplication on the visit key,
+    with state kept for ``lateness`` of event time; copies and late rows arriving within that
+    bound still count once.
     """
     stream = read_sessions_stream(spark, source, schema=INTERACTION_STREAM_SCHEMA)
     unique = (
         stream.withColumn("visit_ts", F.timestamp_seconds("visitStartTime"))
         .withWatermark("visit_ts", lateness)
-        .dropDuplicates(["fullVisitorId", "visitId", "visit_ts"])
+        .dropDuplicatesWithinWatermark(["fullVisitorId", "visitId"])
     )
     return (
         unique.writeStream.foreachBatch(batch_writer(ws, {"interaction_partials": interaction_partials}))
