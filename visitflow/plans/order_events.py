@@ -41,7 +41,7 @@ from visitflow.operators.orders import (
 )
 from visitflow.sources.sinks import append_text_table
 from visitflow.sources.tables import Sources, read_sessions, read_transactions
-from visitflow.sources.workspace import Workspace
+from visitflow.sources.workspace import Workspace, run_concurrently
 
 JOIN_KEYS = ["order_id", "user_id", "item_sku"]
 OUTPUT_COLUMNS = [
@@ -112,11 +112,11 @@ def run_order_events(
     or write error propagates and fails the run.
     """
     if audit:
-        sessions, ev_log = audit_ops.audited_read(
-            EVENT_SOURCE, sessions_path, lambda: read_sessions(spark, sessions_path)
-        )
-        transactions, tx_log = audit_ops.audited_read(
-            ORDER_SOURCE, transactions_path, lambda: read_transactions(spark, transactions_path)
+        (_, ev_log), (transactions, tx_log) = run_concurrently(
+            lambda: audit_ops.audited_read(EVENT_SOURCE, sessions_path, lambda: read_sessions(spark, sessions_path)),
+            lambda: audit_ops.audited_read(
+                ORDER_SOURCE, transactions_path, lambda: read_transactions(spark, transactions_path)
+            ),
         )
         audit_ops.append_import_logs(workspace, [ev_log, tx_log])
     else:
@@ -124,13 +124,19 @@ def run_order_events(
     # The audit describes the whole source; the flatten reads only the fields it uses.
     sessions = read_sessions(spark, sessions_path, schemas.FLATTEN_SESSIONS)
 
-    events_unnest = workspace.replace("events_unnest", flatten_sessions(sessions))
-    workspace.replace("orders", build_orders(transactions))
-    items = workspace.replace("items", build_items(transactions))
-    orders_items = workspace.replace("orders_items", build_orders_items(transactions))
-    orders_items_all = workspace.replace("orders_items_all", build_orders_items_all(items, orders_items))
+    built = workspace.replace_all(
+        {
+            "events_unnest": flatten_sessions(sessions),
+            "orders": build_orders(transactions),
+            "items": build_items(transactions),
+            "orders_items": build_orders_items(transactions),
+        }
+    )
+    orders_items_all = workspace.replace(
+        "orders_items_all", build_orders_items_all(built["items"], built["orders_items"])
+    )
 
-    left = event_extract(events_unnest)
+    left = event_extract(built["events_unnest"])
     right = order_extract(orders_items_all)
     check_inputs(left, right, JOIN_KEYS, OUTPUT_COLUMNS)
     full = workspace.replace("order_join_full", full_join(left, right, JOIN_KEYS))
@@ -138,13 +144,16 @@ def run_order_events(
     join_audit = None
     if audit:
         joined_at = datetime.now(timezone.utc)
+        left_rows, right_rows, full_rows, repeats = run_concurrently(
+            left.count, right.count, full.count, lambda: duplicated_rows(full)
+        )
         join_audit = JoinAudit(
-            df1_shape=(left.count(), len(left.columns)),
-            df2_shape=(right.count(), len(right.columns)),
+            df1_shape=(left_rows, len(left.columns)),
+            df2_shape=(right_rows, len(right.columns)),
             join_columns=list(JOIN_KEYS),
             output_columns=list(OUTPUT_COLUMNS),
-            result_shape=(full.count(), len(full.columns)),
-            duplicated_rows=duplicated_rows(full),
+            result_shape=(full_rows, len(full.columns)),
+            duplicated_rows=repeats,
         )
         audit_ops.append_join_log(workspace, join_audit, joined_at)
 

@@ -8,6 +8,7 @@ temporary folder would lose data when an executor goes away.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +68,20 @@ class Workspace:
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
+
+    def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Rebuild several independent tables, submitting their jobs concurrently.
+
+        Each write is its own Spark job; running them side by side lets the scheduler fill
+        executors that one job alone would leave idle (small inputs, few files).
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = {name: pool.submit(self.replace, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+
+def run_concurrently(*jobs):
+    """Run independent driver-side calls (each submitting Spark jobs) side by side; return results."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
