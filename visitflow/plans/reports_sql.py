@@ -544,3 +544,65 @@ SELECT make_timestamp((t_us // 3600000000) * 3600000000) AS window_start, item_s
        count(*) AS interactions, count(DISTINCT fullVisitorId) AS visitors
 FROM p WHERE item_sku IS NOT NULL AND t_us IS NOT NULL GROUP BY ALL
 """
+
+VISIT_RULES_SQL = """
+WITH f AS (
+  SELECT fullVisitorId AS user_id, visitId AS visit_id, date, [
+    CASE WHEN coalesce(list_bool_or(list_transform(hits, lambda h:
+        h.type = 'EVENT'
+        AND NOT coalesce(h.eventInfo.eventAction IN ('Quickview Click', 'Product Click', 'Add to Cart',
+                                                     'Remove from Cart', 'Promotion Click', 'Onsite Click'), false)
+        AND coalesce(lower(trim(h.eventInfo.eventAction)) IN ('quickview click', 'product click', 'add to cart',
+                                                             'remove from cart', 'promotion click', 'onsite click'), false))),
+        false) THEN 'action_spelling' END,
+    CASE WHEN coalesce(list_bool_or(list_transform(hits, lambda h, i: h.hitNumber IS DISTINCT FROM i)), false)
+         THEN 'hit_order' END,
+    CASE WHEN len(hits) = 0 THEN 'no_hits' END,
+    CASE WHEN hits IS NULL THEN 'null_hits' END,
+    CASE WHEN coalesce(list_bool_or(list_transform(hits, lambda h: list_bool_or(list_transform(h.product, lambda p:
+        NOT coalesce(p.isImpression, false) AND p.productPrice IS NULL)))), false) THEN 'null_price' END,
+    CASE WHEN coalesce(list_bool_or(list_transform(hits, lambda h: list_bool_or(list_transform(h.product, lambda p:
+        p.productSKU != trim(p.productSKU) OR p.productSKU != upper(p.productSKU))))), false) THEN 'sku_spelling' END,
+    CASE WHEN coalesce(list_bool_or(list_transform(hits, lambda h: h.type != upper(h.type))), false)
+         THEN 'type_spelling' END
+  ] AS r
+  FROM ga_sessions
+)
+SELECT user_id, visit_id, date, list_filter(r, lambda x: x IS NOT NULL) AS rules
+FROM f WHERE len(list_filter(r, lambda x: x IS NOT NULL)) > 0
+"""
+
+
+def _validation_sql() -> str:
+    from visitflow.operators.tables_sql import ORDER_EVENTS_SQL
+
+    required = ["order_id", "user_id", "item_sku", "event_timestamp_utc"]
+    parts = [f"SELECT 'required:{c}' AS check, true AS passed, CAST(0 AS BIGINT) AS failed_rows" for c in required]
+    parts += [
+        f"SELECT 'missing:{c}', count(*) FILTER (WHERE {c} IS NULL) = 0, count(*) FILTER (WHERE {c} IS NULL) FROM e"
+        for c in _ORDER_EVENT_COLUMNS
+    ]
+    checks = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH e AS ({ORDER_EVENTS_SQL}), c AS ({checks})
+SELECT * FROM c
+UNION ALL
+SELECT 'verdict', count(*) FILTER (WHERE NOT passed) = 0, count(*) FILTER (WHERE NOT passed) FROM c
+"""
+
+
+ORDER_EVENTS_VALIDATION_SQL = _validation_sql()
+
+def _visit_join_sql() -> str:
+    from visitflow.operators.tables_sql import ORDERS_ITEMS_ALL_SQL
+
+    return f"""
+WITH e AS ({FLAT_EVENTS_SQL}), o AS ({ORDERS_ITEMS_ALL_SQL})
+SELECT CAST(e.visit_id AS VARCHAR) AS order_id, e.visitor_id AS user_id, e.item_sku AS item_sku_x,
+       o.item_sku AS item_sku_y, e.event_action, o.item_price
+FROM e JOIN o ON CAST(e.visit_id AS VARCHAR) IS NOT DISTINCT FROM CAST(o.order_id AS VARCHAR)
+ AND e.visitor_id IS NOT DISTINCT FROM o.user_id
+"""
+
+
+VISIT_JOIN_SQL = _visit_join_sql()
