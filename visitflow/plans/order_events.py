@@ -139,7 +139,10 @@ def run_order_events(
     left = event_extract(built["events_unnest"])
     right = order_extract(orders_items_all)
     check_inputs(left, right, JOIN_KEYS, OUTPUT_COLUMNS)
-    full = workspace.replace("order_join_full", full_join(left, right, JOIN_KEYS))
+    joined = full_join(left, right, JOIN_KEYS)
+    # With auditing, the full-width join is written once and both the audit and the output
+    # read it; without, the output is projected straight from the join.
+    full = workspace.replace("order_join_full", joined) if audit else joined
 
     join_audit = None
     if audit:
