@@ -156,8 +156,9 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Label every vertex of an undirected edge list (src, dst) with its component's smallest id.
 
     Min-label propagation: each round a vertex takes the smallest label among itself and its
-    neighbours, until no label changes (at most the graph's diameter plus one). Each round is a join and a grouped minimum; the labels
-    are written to the workspace every round so the plan never grows with the round count.
+    neighbours, until no label changes (at most the graph's diameter plus one rounds). Each
+    round is a join and a grouped minimum; the labels are written to the workspace every
+    round so the plan never grows with the round count.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = workspace.replace("cc_edges", both.distinct())

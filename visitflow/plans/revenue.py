@@ -99,11 +99,11 @@ def daily_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue_by_channel(_order_sessions(spark, data_dir))
 
 
-# Reference instant for recency: the first moment after the reported quarter.
-RECENCY_REFERENCE_SECONDS = 1_790_812_800  # 2026-10-01 00:00:00 UTC
+# Recency is measured to the first moment after the reported quarter.
+RECENCY_AS_OF_SECONDS = 1_790_812_800  # 2026-10-01 00:00:00 UTC
 
 
-def customer_value(sessions: DataFrame, as_of_seconds: int = RECENCY_REFERENCE_SECONDS) -> DataFrame:
+def customer_value(sessions: DataFrame, as_of_seconds: int = RECENCY_AS_OF_SECONDS) -> DataFrame:
     """Per buying visitor: orders, revenue, first and last order time, whole days since last."""
     orders = hit_orders(channel_visits(sessions))
     per = orders.groupBy(F.col("fullVisitorId").alias("user_id")).agg(
