@@ -241,7 +241,7 @@ def order_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(events.select(*PREVIEW_ORDER)).select(*events.columns)
 
 
-def load_by_day(events: DataFrame, workspace: Workspace, target: str) -> DataFrame:
+def load_by_day(events: DataFrame, workspace: Workspace, target: str, day_buckets: int = 16) -> DataFrame:
     """Replace, in a target divided by ``load_date``, exactly the dates ``events`` produces.
 
     Uses dynamic partition overwrite: files are staged and the produced dates are swapped in
@@ -249,8 +249,12 @@ def load_by_day(events: DataFrame, workspace: Workspace, target: str) -> DataFra
     every date, and no date keeps rows of two runs. Other dates are left alone.
     """
     rows = events.withColumn("load_date", utc_date("event_timestamp_utc"))
+    # Cluster rows by (day, visit bucket) before the write: each day's part lands in a few
+    # files instead of one per task and day, and no day has to fit in one task.
+    bucket = F.pmod(F.xxhash64("order_id", "user_id"), F.lit(day_buckets))
     (
-        rows.write.mode("overwrite")
+        rows.repartition(F.col("load_date"), bucket)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date")
         .parquet(workspace.path(target))
