@@ -118,3 +118,35 @@ def test_sample_is_repeatable(spark, sf001):
     a = {tuple(r) for r in sampling.sample_visits_by_channel(sessions.repartition(3), 0.1, 7).collect()}
     b = {tuple(r) for r in sampling.sample_visits_by_channel(sessions.repartition(5), 0.1, 7).collect()}
     assert a == b and len(a) > 0
+
+
+def _leaf_bytes(v, t) -> int:
+    import pyarrow as pa
+
+    if v is None:
+        return 0
+    if pa.types.is_string(t):
+        return len(v.encode("utf-8"))
+    if pa.types.is_int64(t) or pa.types.is_float64(t) or pa.types.is_timestamp(t):
+        return 8
+    if pa.types.is_int32(t) or pa.types.is_date32(t):
+        return 4
+    if pa.types.is_boolean(t):
+        return 1
+    if pa.types.is_struct(t):
+        return sum(_leaf_bytes(v.get(f.name), f.type) for f in t)
+    if pa.types.is_list(t):
+        return sum(_leaf_bytes(x, t.value_type) for x in v)
+    raise TypeError(t)
+
+
+def test_table_profile_sizes(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from visitflow.plans import quality
+
+    got = {r.table_name: (r.rows, r.columns, r.data_bytes) for r in quality.raw_table_profile(spark, sf001).collect()}
+    for name in ("ga_sessions", "transactions", "product_catalog"):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        size = sum(_leaf_bytes(v, f.type) for f in table.schema for v in table.column(f.name).to_pylist())
+        assert got[name] == (table.num_rows, len(table.schema), size)
