@@ -2,8 +2,9 @@
 
 An *interaction* is an event row on a SKU whose action is a quick view or a product click; a
 *purchase* is a cart event on a SKU. Event rows come from visits counted once. Per-user
-reports first reduce to distinct (key, user) pairs, so the joins between interactions and
-purchases are keyed by user and no hot SKU lands in one task.
+reports reduce the rows to one row per (key, user) with interaction and purchase flags in a
+single map-side combined aggregation, so they read the events once, join nothing, and no
+hot SKU gathers its raw rows in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from visitflow.operators.sizing import broadcast_if_small
 from visitflow.operators.visits import (
     CART_ACTION,
+    INTERACTION_ACTIONS,
     cart_revenue,
     event_sessions_schema,
     has_hit,
@@ -33,22 +35,23 @@ def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_conversion(events: DataFrame, key_cols: list, names: list[str]) -> DataFrame:
-    """Per key: distinct interacting users, how many of them purchased under the same key."""
-    seen = interactions(events).select(*[c.alias(n) for c, n in zip(key_cols, names)], F.col("visitor_id")).distinct()
-    bought = (
-        purchases(events)
-        .select(*[c.alias(n) for c, n in zip(key_cols, names)], F.col("visitor_id"))
-        .distinct()
-        .withColumn("bought", F.lit(1))
+    """Per key: distinct interacting users, how many of them purchased under the same key.
+
+    One pass: rows are reduced to one row per (key, visitor) carrying "interacted" and
+    "purchased" flags, then counted per key. No join, and both steps are map-side combined,
+    so a hot key never gathers its raw rows in one task. A null key is a group of its own.
+    """
+    acts = interactions(events).select(*[c.alias(n) for c, n in zip(key_cols, names)], "visitor_id", F.lit(1).alias("i"), F.lit(0).alias("b"))
+    buys = purchases(events).select(*[c.alias(n) for c, n in zip(key_cols, names)], "visitor_id", F.lit(0).alias("i"), F.lit(1).alias("b"))
+    per_user = acts.unionByName(buys).groupBy(*names, "visitor_id").agg(
+        F.max("i").alias("interacted"), F.max("b").alias("bought")
+    )
+    return (
+        per_user.where(F.col("interacted") == 1)
+        .groupBy(*names)
+        .agg(F.count(F.lit(1)).alias("users"), F.sum("bought").cast("bigint").alias("buyers"))
+        .withColumn("rate", F.col("buyers") / F.col("users"))
     )
-    # Null keys are values here (a null brand is a group), so they must match null-safely.
-    cond = seen["visitor_id"] == bought["visitor_id"]
-    for n in names:
-        cond = cond & seen[n].eqNullSafe(bought[n])
-    joined = seen.join(bought, on=cond, how="left").select(*[seen[n] for n in names], seen["visitor_id"], "bought")
-    return joined.groupBy(*names).agg(
-        F.count(F.lit(1)).alias("users"), F.count("bought").alias("buyers")
-    ).withColumn("rate", F.col("buyers") / F.col("users"))
 
 
 def sku_conversion(events: DataFrame) -> DataFrame:
@@ -63,14 +66,18 @@ def sku_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewed_not_purchased(events: DataFrame, min_views: int = 1) -> DataFrame:
     """SKUs with at least ``min_views`` interaction rows and no purchase at all, ranked.
 
-    The rank is taken over the per-SKU summary, one row per SKU, so it sorts only as many
-    rows as there are SKUs, however many events there are.
+    One grouped pass per SKU gives interactions, distinct interacting users and whether any
+    purchase exists. The rank is taken over that per-SKU summary, one row per SKU, so it
+    sorts only as many rows as there are SKUs, however many events there are.
     """
-    seen = interactions(events).groupBy("item_sku").agg(
-        F.count(F.lit(1)).alias("interactions"), F.count_distinct("visitor_id").alias("users")
+    inter = F.col("event_action").isin(*INTERACTION_ACTIONS)
+    rows = events.where(F.col("item_sku").isNotNull() & (inter | (F.col("event_action") == CART_ACTION)))
+    per_sku = rows.groupBy("item_sku").agg(
+        F.count_if(inter).alias("interactions"),
+        F.count_distinct(F.when(inter, F.col("visitor_id"))).alias("users"),
+        F.count_if(~inter).alias("purchases"),
     )
-    bought = purchases(events).select("item_sku").distinct()
-    never = seen.where(F.col("interactions") >= min_views).join(bought, "item_sku", "left_anti")
+    never = per_sku.where((F.col("interactions") >= min_views) & (F.col("purchases") == 0)).drop("purchases")
     rank = F.rank().over(Window.orderBy(F.desc("interactions")))
     return never.withColumn("rank", rank.cast("int"))
 
@@ -80,12 +87,19 @@ def viewed_not_purchased_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def retargeting_candidates(events: DataFrame, min_views: int = 2) -> DataFrame:
-    """(visitor, SKU) pairs with repeated interactions that the visitor never carted."""
-    seen = interactions(events).groupBy(F.col("visitor_id").alias("user_id"), "item_sku").agg(
-        F.count(F.lit(1)).alias("interactions"), F.max("event_timestamp_utc").alias("last_seen")
+    """(visitor, SKU) pairs with repeated interactions that the visitor never carted.
+
+    One grouped pass per (visitor, SKU) counts interactions, keeps the latest one and notes
+    any purchase; no join with the purchases.
+    """
+    inter = F.col("event_action").isin(*INTERACTION_ACTIONS)
+    rows = events.where(F.col("item_sku").isNotNull() & (inter | (F.col("event_action") == CART_ACTION)))
+    per_pair = rows.groupBy(F.col("visitor_id").alias("user_id"), "item_sku").agg(
+        F.count_if(inter).alias("interactions"),
+        F.max(F.when(inter, F.col("event_timestamp_utc"))).alias("last_seen"),
+        F.count_if(~inter).alias("purchases"),
     )
-    bought = purchases(events).select(F.col("visitor_id").alias("user_id"), "item_sku").distinct()
-    return seen.where(F.col("interactions") >= min_views).join(bought, ["user_id", "item_sku"], "left_anti")
+    return per_pair.where((F.col("interactions") >= min_views) & (F.col("purchases") == 0)).drop("purchases")
 
 
 def retargeting_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,17 @@ def customer_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_value(_order_sessions(spark, data_dir))
 
 
+def _visits_and_orders(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Visits with their channel and the orders, each checkpointed once.
+
+    The attribution plans read both several times; the checkpoint (in the shared
+    ``spark.checkpoint.dir``) keeps the dedupe shuffle from running once per use and cuts
+    the lineage that would otherwise be recomputed after a lost executor.
+    """
+    visits = channel_visits(sessions).checkpoint()
+    return visits, hit_orders(visits).checkpoint()
+
+
 def _touch_payload() -> F.Column:
     return F.struct(
         F.col("visitStartTime").alias("vst"),
@@ -150,8 +161,7 @@ def _credit(orders: DataFrame, source: str, medium: str) -> DataFrame:
 
 def first_touch(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Credit each order to the channel of the visitor's first visit in the lookback window."""
-    visits = channel_visits(sessions)
-    orders = hit_orders(visits)
+    visits, orders = _visits_and_orders(sessions)
     touches = _buyer_visits(visits, orders).select(
         "fullVisitorId",
         F.col("visitStartTime").alias("t"),
@@ -185,8 +195,7 @@ def first_touch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_touch(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Credit each order to the visitor's last non-direct visit in the window, else its own visit."""
-    visits = channel_visits(sessions)
-    orders = hit_orders(visits)
+    visits, orders = _visits_and_orders(sessions)
     touches = (
         _buyer_visits(visits, orders)
         .where(~F.coalesce(F.col("source") == DIRECT_SOURCE, F.lit(False)))
@@ -236,8 +245,7 @@ def linear_touch(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS)
     Per (visitor, channel) timeline, a running visit count at the window start and at the
     order gives that channel's touches; probes are made only for channels the visitor used.
     """
-    visits = channel_visits(sessions)
-    orders = hit_orders(visits)
+    visits, orders = _visits_and_orders(sessions)
     chan = F.to_json(F.struct("source", "medium"))
     buyer_visits = _buyer_visits(visits, orders).withColumn("channel", chan)
     channels = buyer_visits.select("fullVisitorId", "channel", "source", "medium").distinct()

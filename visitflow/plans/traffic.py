@@ -155,7 +155,7 @@ def crawler_visitors(sessions: DataFrame, min_share: float = 0.05) -> DataFrame:
         keep=["device.browser"],
     ).select(
         "fullVisitorId", utc_date_from_seconds("visitStartTime").alias("day"), "browser", "cart_hits"
-    )
+    ).checkpoint()
     total = visits.count()
     daily = visits.groupBy("fullVisitorId", "day").agg(
         F.count(F.lit(1)).alias("visits"), F.sum("cart_hits").alias("cart_hits")
@@ -210,7 +210,7 @@ def resessionize(sessions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         "hit_count",
         (F.col("visitStartTime") + F.coalesce(F.floor(F.col("last_ms") / 1000), F.lit(0))).alias("visit_end"),
         F.floor(F.col("visitStartTime") / CHUNK_SECONDS).alias("chunk"),
-    )
+    ).checkpoint()
     order = ["visitStartTime", "visitId"]
     with_prev = running(visits, ["fullVisitorId"], order, "visit_end", "max", "prev_end")
     starts = with_prev.withColumn(
@@ -218,7 +218,7 @@ def resessionize(sessions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.when(
             F.col("prev_end").isNull() | (F.col("visitStartTime") > F.col("prev_end") + F.lit(gap_seconds)), 1
         ).otherwise(0),
-    )
+    ).checkpoint()
     numbered = running(starts, ["fullVisitorId"], order, "starts", "sum", "before")
     numbered = numbered.withColumn(
         "session_number", (F.coalesce("before", F.lit(0)) + F.col("starts")).cast("int")
