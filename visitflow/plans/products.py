@@ -108,7 +108,7 @@ def _frequent_pairs(sets: DataFrame, min_count: int) -> DataFrame:
 
 def co_viewed_pairs(events: DataFrame, min_visits: int = 3) -> DataFrame:
     """Unordered SKU pairs interacted with in the same visit in at least ``min_visits`` visits."""
-    pairs = _frequent_pairs(_visit_sets(interactions(events)), min_visits)
+    pairs = _frequent_pairs(_visit_sets(interactions(events)).checkpoint(), min_visits)
     return (
         pairs.groupBy("sku_a", "sku_b")
         .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("visitor_id").alias("users"))
@@ -121,7 +121,7 @@ def co_viewed_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _basket_links(events: DataFrame, min_both: int) -> tuple[DataFrame, DataFrame]:
-    sets = _visit_sets(purchases(events))
+    sets = _visit_sets(purchases(events)).checkpoint()
     pairs = _frequent_pairs(sets, min_both)
     both = pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_both)
     return sets, both

@@ -272,7 +272,7 @@ def time_to_cart(sessions: DataFrame) -> DataFrame:
         (F.col("visitStartTime") * 1_000_000 + F.col("h.time") * 1000).alias("t_us"),
         (F.col("h.eventInfo.eventAction") == CART_ACTION).alias("is_cart"),
         F.explode("h.product.productSKU").alias("item_sku"),
-    ).where(F.col("item_sku").isNotNull() & F.col("t_us").isNotNull())
+    ).where(F.col("item_sku").isNotNull() & F.col("t_us").isNotNull()).checkpoint()
     firsts = products.where(~F.col("is_cart")).groupBy("fullVisitorId", "item_sku").agg(
         F.min("t_us").alias("first_us")
     )
