@@ -71,7 +71,7 @@ def test_resessionize(spark, sf001, visits):
 
 
 def test_timeline_chunks_do_not_change_results(spark, sf001, visits, monkeypatch):
-    monkeypatch.setattr(traffic, "CHUNK_SECONDS", 600)
+    monkeypatch.setattr(traffic, "CHUNK_SECONDS", 86400)
     got = {(r.user_id, r.session_number): (r.visits, r.hits) for r in traffic.resessionize_report(spark, sf001).collect()}
     assert got == {k: (v[1], v[2]) for k, v in brute.resessionize(visits).items()}
 

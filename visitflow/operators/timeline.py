@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
+# Width of a timeline chunk, in seconds. Ten minutes bounds the rows one task sorts for any
+# key, while a key still has at most one chunk row per ten minutes of data in the carry.
+CHUNK_SECONDS = 600
+
 
 def _combine(fn: str, local: Column, carry: Column) -> Column:
     if fn == "max":

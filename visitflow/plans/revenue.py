@@ -19,7 +19,7 @@ from visitflow.functions import utc_date_from_seconds
 from visitflow.operators import orders as order_ops
 from visitflow.operators.dedupe import dedupe_visits
 from visitflow.operators.flatten import flatten_sessions
-from visitflow.operators.timeline import running
+from visitflow.operators.timeline import CHUNK_SECONDS, running
 from visitflow.operators.visits import (
     CART_ACTION,
     event_sessions_schema,
@@ -29,7 +29,6 @@ from visitflow.operators.visits import (
 from visitflow.sources.tables import Sources
 
 LOOKBACK_SECONDS = 30 * 86_400
-CHUNK_SECONDS = 3600
 DIRECT_SOURCE = "(direct)"
 
 

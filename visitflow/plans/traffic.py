@@ -3,7 +3,7 @@
 Per-visitor logic must survive a visitor that holds a large share of all rows (the shop's
 crawler holds about a tenth). Reports aggregate to (visitor, day) or (visitor, week) rows
 before anything keyed by visitor alone, and the resessionizer scans each visitor's timeline
-in hourly chunks with a carry between chunks instead of one window over the whole visitor.
+in ten-minute chunks with a carry between chunks instead of one window over the whole visitor.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from visitflow.operators.visits import (
     unique_visits,
     visit_schema,
 )
-from visitflow.operators.timeline import running
+from visitflow.operators.timeline import CHUNK_SECONDS, running
 from visitflow.sources.tables import Sources, read_shards
 from visitflow.sources.workspace import Workspace
 
@@ -191,11 +191,6 @@ def crawler_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawler_visitors(sessions, min_share=0.05)
 
 
-# Width of a timeline chunk in the per-visitor scans: an hour bounds the work of one task for
-# any visitor, while a visitor has at most one chunk row per hour of data.
-CHUNK_SECONDS = 3600
-
-
 def resessionize(sessions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Merge each visitor's visits into sessions split by more than ``gap_seconds`` of quiet.
 
