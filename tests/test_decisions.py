@@ -55,3 +55,17 @@ def test_quarantine_keeps_original_text(spark):
     assert typed == {100: True, 101: False, 102: False}
     bad = {r.visit_id: r.item_price for r in o.quarantine(raw).collect()}
     assert bad == {"101": "10", "102": "1.5"}
+
+
+def test_generic_source_with_query(spark, sf001):
+    import os
+
+    from visitflow.sources.tables import read_source
+
+    df = read_source(
+        spark,
+        "parquet",
+        path=os.path.join(sf001, "transactions.parquet"),
+        query="SELECT visitor_id, count(*) AS n FROM source WHERE event_action = 'Add to Cart' GROUP BY visitor_id",
+    )
+    assert df.columns == ["visitor_id", "n"] and df.count() > 0

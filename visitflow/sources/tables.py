@@ -80,3 +80,29 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return str(hpath.getParent().toString()), hpath.getName()
     return path, None
+
+
+def read_source(
+    spark: SparkSession,
+    fmt: str,
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+    query: str | None = None,
+) -> DataFrame:
+    """Any Spark source given as a format plus options, optionally narrowed by a SQL query.
+
+    For ``jdbc`` the query runs in the remote database (``query`` option) and Spark reads its
+    result, in parallel when the options name a partition column and bounds. For other
+    formats the source is read from ``path`` and the query, if any, runs in Spark SQL over it
+    as the view ``source``.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt == "jdbc":
+        if query is not None:
+            reader = reader.option("query", query)
+        return reader.load()
+    df = reader.load(path) if path is not None else reader.load()
+    if query is None:
+        return df
+    df.createOrReplaceTempView("source")
+    return spark.sql(query)
