@@ -58,7 +58,9 @@ def test_attribution(spark, sf001, visits, model):
     want = brute.attribution(visits, model)
     assert got.keys() == want.keys()
     for k in want:
-        assert got[k] == pytest.approx(want[k], rel=1e-9)
+        # linear shares are rounded to a millionth of an order and to whole micros of revenue
+        assert got[k][0] == pytest.approx(want[k][0], rel=1e-9, abs=1e-6)
+        assert got[k][1] == pytest.approx(want[k][1], rel=1e-9, abs=1.0)
     orders = brute.orders(visits)
     assert sum(v[0] for v in got.values()) == pytest.approx(len(orders))
     assert sum(v[1] for v in got.values()) == pytest.approx(sum(o[3] for o in orders.values()))

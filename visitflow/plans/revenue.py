@@ -284,8 +284,11 @@ def linear_touch(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS)
         .join(channels, ["fullVisitorId", "channel"])
         .select("source", "medium", (F.col("touches") / F.col("n")).alias("share"), "revenue")
     )
+    # Shares are summed in whatever order the partitions arrive; rounding the sums (orders to
+    # a millionth, revenue to a whole micro) makes the result repeatable.
     return shares.groupBy("source", "medium").agg(
-        F.sum("share").alias("orders"), F.sum(F.col("share") * F.col("revenue")).alias("revenue")
+        F.round(F.sum("share"), 6).alias("orders"),
+        F.round(F.sum(F.col("share") * F.col("revenue")), 0).alias("revenue"),
     )
 
 
