@@ -267,15 +267,29 @@ def time_to_cart(sessions: DataFrame) -> DataFrame:
         (F.col("visitStartTime") * 1_000_000 + F.col("h.time") * 1000).alias("t_us"),
         (F.col("h.eventInfo.eventAction") == CART_ACTION).alias("is_cart"),
         F.explode("h.product.productSKU").alias("item_sku"),
-    ).where(F.col("item_sku").isNotNull() & F.col("t_us").isNotNull()).checkpoint()
-    firsts = products.where(~F.col("is_cart")).groupBy("fullVisitorId", "item_sku").agg(
-        F.min("t_us").alias("first_us")
+    ).where(F.col("item_sku").isNotNull() & F.col("t_us").isNotNull())
+    # A cart is at or after the first interaction exactly when some interaction comes at or
+    # before it. A running maximum of "is an interaction" along each (visitor, SKU) timeline,
+    # interactions ordered before carts at equal times, marks those carts; one grouped pass
+    # then takes both minimums. No join pairs carts with interactions, and the chunked
+    # running aggregate never gathers a hot visitor's rows in one task.
+    timeline = products.select(
+        "fullVisitorId",
+        "item_sku",
+        "t_us",
+        F.col("is_cart").cast("int").alias("kind"),
+        (~F.col("is_cart")).cast("int").alias("is_interaction"),
+        F.floor(F.col("t_us") / F.lit(CHUNK_SECONDS * 1_000_000)).alias("chunk"),
+    ).checkpoint()
+    marked = running(
+        timeline, ["fullVisitorId", "item_sku"], ["t_us", "kind"], "is_interaction", "max", "seen",
+        include_current=True,
     )
-    carts = products.where("is_cart").select("fullVisitorId", "item_sku", "t_us").distinct()
-    matched = carts.join(firsts, ["fullVisitorId", "item_sku"]).where(F.col("t_us") >= F.col("first_us"))
-    return matched.groupBy("fullVisitorId", "item_sku").agg(
-        F.first("first_us").alias("first_us"), F.min("t_us").alias("cart_us")
-    ).select(
+    per_pair = marked.groupBy("fullVisitorId", "item_sku").agg(
+        F.min(F.when(F.col("kind") == 0, F.col("t_us"))).alias("first_us"),
+        F.min(F.when((F.col("kind") == 1) & (F.col("seen") == 1), F.col("t_us"))).alias("cart_us"),
+    )
+    return per_pair.where(F.col("first_us").isNotNull() & F.col("cart_us").isNotNull()).select(
         F.col("fullVisitorId").alias("user_id"),
         "item_sku",
         F.timestamp_micros("first_us").alias("first_interaction"),
