@@ -152,3 +152,29 @@ def test_table_profile_sizes(spark, sf001):
         table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
         size = sum(_leaf_bytes(v, f.type) for f in table.schema for v in table.column(f.name).to_pylist())
         assert got[name] == (table.num_rows, len(table.schema), size)
+
+
+def test_revenue_quantiles_rank_bound(spark, sf001, visits):
+    by_channel = collections.defaultdict(list)
+    for _, _, _, rev, src, med in brute.orders(visits).values():
+        by_channel[(src, med)].append(rev)
+    got = revenue.revenue_quantiles_report(spark, sf001).collect()
+    assert {(r.source, r.medium) for r in got} == set(by_channel)
+    for r in got:
+        values = sorted(by_channel[(r.source, r.medium)])
+        n = len(values)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.revenue]
+        assert ranks, (r, values)
+        assert min(abs(k / n - r.q) for k in ranks) <= 0.01 + 1 / n
+
+
+def test_sample_rate_bound_per_channel(spark, sf001, visits):
+    import math
+
+    sessions = Sources(spark, sf001).sessions(visit_schema({"trafficSource": ["source", "medium"]}))
+    kept = collections.Counter((r.source, r.medium) for r in sampling.sample_visits_by_channel(sessions).collect())
+    sizes = collections.Counter(
+        ((v["trafficSource"] or {}).get("source"), (v["trafficSource"] or {}).get("medium")) for v in visits
+    )
+    for channel, n in sizes.items():
+        assert abs(kept[channel] - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
