@@ -34,9 +34,14 @@ def parse_zoned_timestamp(c: str | Column) -> Column:
     ``+HH:MM``/``-HH:MM``. Impossible dates and junk give null instead of failing the job.
     """
     text = _col(c)
-    wall = F.regexp_extract(text, TIME_PATTERN, 1)
-    fraction = F.regexp_extract(text, TIME_PATTERN, 3)
-    zone = F.regexp_extract(text, TIME_PATTERN, 4)
+    # Once the text matches the pattern its parts sit at fixed places, so plain string
+    # functions cut them out and the pattern runs once per value.
+    wall = F.substring(text, 1, 19)
+    zone = F.substring_index(text, " ", -1)
+    fraction = F.when(
+        F.substring(text, 20, 1) == ".",
+        text.substr(F.lit(21), F.length(text) - F.lit(21) - F.length(zone)),
+    ).otherwise(F.lit(""))
     offset = F.when(zone == "UTC", F.lit(ZONE_OFFSETS["UTC"])).when(
         zone == "PDT", F.lit(ZONE_OFFSETS["PDT"])
     ).otherwise(zone)
