@@ -7,6 +7,8 @@ declared nested schema so nothing is inferred and unused nested fields can be pr
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,11 +76,16 @@ class Sources:
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Where a file stream should watch for ``path``: its folder, and a name filter when
     ``path`` is a single file (a stream source watches folders for new files)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return str(hpath.getParent().toString()), hpath.getName()
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_file = fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    except Exception:
+        is_file = os.path.isfile(path)
+    if is_file:
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return folder, name
     return path, None
 
 
