@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.documents import labelled_sample, map_texts
+from visitflow.llm.documents import apart, labelled_sample, map_texts
 from visitflow.llm.textbytes import (
     IS_SPACE,
     SHINGLE_WORDS,
@@ -221,3 +221,9 @@ def judge_quality(docs: DataFrame, rules: DecisionList, keep: list[str]) -> Data
         .withColumn("rule", rules.rule_number())
         .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
     )
+
+
+def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The documents that pass, with their columns unchanged."""
+    rows, back = apart(docs, "text")
+    return judge_quality(rows, rules, rows.columns).where("kept").select(*back)
