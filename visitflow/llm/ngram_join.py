@@ -32,6 +32,7 @@ PERCENT = 75
 BLOCK_TEXTS = 1024
 FRAGMENT_COLUMNS = 2048
 MAX_COMMON = 50_000
+DEALT = "fragment int, set_id binary, value binary"
 _PACKED = {"set_id": np.int64, "value": np.uint32}
 
 
@@ -62,8 +63,8 @@ def _deal_sets(ids: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.Record
     return deal(fragment, {"set_id": np.repeat(ids[one], [len(sets[k]) for k in one]), "value": value})
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """How many shingles of this fragment each set shares with any other set."""
+def _count_shared(table: pa.Table, parts: int) -> pa.Table:
+    """How many shingles of this fragment each set shares with any other set, packed by set."""
     set_id, value = gather(table, _PACKED)
     order = np.lexsort((set_id, value))
     set_id, value = set_id[order], value[order]
@@ -71,7 +72,14 @@ def _count_shared(table: pa.Table) -> pa.Table:
     set_id, value = set_id[new], value[new]
     group, sets = runs(starts_group(value))
     found, shared = np.unique(set_id[sets[group] > 1], return_counts=True)
-    return pa.table({"set_id": found, "shared": shared})
+    part = found.view(np.uint64) % np.uint64(parts)
+    return pa.Table.from_batches([deal(part, {"set_id": found, "value": shared.astype(np.uint32)})])
+
+
+def _sum_shared(table: pa.Table) -> pa.Table:
+    set_id, shared = gather(table, _PACKED)
+    found, at = np.unique(set_id, return_inverse=True)
+    return pa.table({"set_id": found, "shared": np.bincount(at, shared).astype(np.int64)})
 
 
 def _common(table: pa.Table, at_least: int) -> pa.Table:
@@ -83,9 +91,10 @@ def _common(table: pa.Table, at_least: int) -> pa.Table:
     return pa.table({"place": place, "sets": sets[often]})
 
 
-def _with_partners(shared: DataFrame) -> DataFrame:
-    """Sets of which enough shingles occur elsewhere; ``shared`` has partial counts by fragment."""
-    total = shared.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+def _with_partners(dealt: DataFrame, parts: int) -> DataFrame:
+    """(__set, shared): the shingles that each set shares with others, summed over all fragments."""
+    partial = dealt.groupBy("fragment").applyInArrow(lambda t: _count_shared(t, parts), DEALT)
+    total = partial.groupBy("fragment").applyInArrow(_sum_shared, "set_id long, shared long")
     return total.withColumnRenamed("set_id", "__set")
 
 
@@ -215,7 +224,6 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     ``component`` names the group without regard to ids (null without shingles).
     """
     source = docs.select("doc_id", _row_key().alias("row"), "text")
-    packed = "fragment int, set_id binary, value binary"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,24 +253,22 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
 
     known = work.replace("documents", source.mapInArrow(describe, "doc_id long, row long, size long, set_id long"))
     classes = known.where("set_id <> 0").groupBy("set_id").agg(F.min("row").alias("row"), F.first("size").alias("size"))
-    count = "set_id long, shared long"
-    shared = source.select("text").mapInArrow(deal_texts, packed).groupBy("fragment").applyInArrow(_count_shared, count)
-    left = classes.join(_with_partners(shared), F.col("set_id") == F.col("__set")).where(_enough("shared", "size"))
+    dealt = source.select("text").mapInArrow(deal_texts, DEALT)
+    left = classes.join(_with_partners(dealt, parts), F.col("set_id") == F.col("__set")).where(_enough("shared", "size"))
     texts = source.select("row", "text").join(left.select("row"), "row").select("text")
     sets = work.replace("sets", texts.mapInArrow(spell_out, "set_id long, hashes binary"))
 
-    dealt = sets.mapInArrow(deal_known, packed)
-    shared = dealt.groupBy("fragment").applyInArrow(_count_shared, count)
-    left = sets.join(_with_partners(shared), F.col("set_id") == F.col("__set"))
+    dealt = sets.mapInArrow(deal_known, DEALT)
+    left = sets.join(_with_partners(dealt, parts), F.col("set_id") == F.col("__set"))
     left = left.withColumn("size", F.octet_length("hashes") / 8).where(_enough("shared", "size"))
     left = work.replace("partners", left.dropDuplicates(["set_id"]).select("set_id", "hashes"))
 
     total = left.agg(F.sum(F.octet_length("hashes") / 8)).first()[0] or 0
     at_least = max(3, int(total / MAX_COMMON))  # so at most MAX_COMMON shingles are common
-    common = left.mapInArrow(deal_known, packed).groupBy("fragment")
+    common = left.mapInArrow(deal_known, DEALT).groupBy("fragment")
     common = common.applyInArrow(lambda t: _common(t, at_least), "place long, sets long").toPandas().sort_values("place")
     rarest = _rarest(common["place"].to_numpy(np.int64), common["sets"].to_numpy(np.int64), parts)
-    met = left.mapInArrow(rarest, packed).groupBy("fragment").applyInArrow(_meet, "a long, b long")
+    met = left.mapInArrow(rarest, DEALT).groupBy("fragment").applyInArrow(_meet, "a long, b long")
     groups = connected_components(met, work, "groups")
 
     links = _cells(left, groups, work).groupBy("task").applyInArrow(_link_cells, "a long, b long")
