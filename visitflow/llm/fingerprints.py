@@ -76,7 +76,8 @@ def fingerprint_texts(docs: DataFrame, keep: list[str]) -> DataFrame:
     return map_texts(docs, "fingerprint string", lambda t: [pa.array([to_text(s) for s in sketches(t)])], keep)
 
 
-def _sketch_all(texts: list[str]) -> list[np.ndarray]:
+def sketch_all(texts: list[str]) -> list[np.ndarray]:
+    """The sketches of any number of texts."""
     return [s for _, run in pieces(pa.array(texts, pa.string())) for s in sketches(run)]
 
 
@@ -124,7 +125,7 @@ def compare_with_edits(docs: DataFrame, parts: int) -> DataFrame:
             cut = len(text) // 3
             edited.append(text[: len(text) - cut] + after[:cut])
         texts = [text for _, text, _ in pairs]
-        found = _sketch_all([*texts, *edited, *[after for _, _, after in pairs]])
+        found = sketch_all([*texts, *edited, *[after for _, _, after in pairs]])
         n = len(pairs)
         own, changed, after = found[:n], found[n : 2 * n], found[2 * n :]
         columns = {
