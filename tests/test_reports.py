@@ -6,7 +6,7 @@ import os
 import pytest
 
 import brute
-from visitflow.operators.visits import event_sessions_schema, unique_visit_events, visit_schema
+from visitflow.operators.visits import product_events_schema, unique_product_events, visit_schema
 from visitflow.plans import conversion, products, revenue, sampling, traffic
 from visitflow.sources.tables import Sources
 
@@ -28,7 +28,7 @@ def events_py(visits):
 
 @pytest.fixture(scope="module")
 def events(spark, sf001):
-    return unique_visit_events(Sources(spark, sf001).sessions(event_sessions_schema())).cache()
+    return unique_product_events(Sources(spark, sf001).sessions(product_events_schema(True)), True).cache()
 
 
 def test_dedupe(spark, sf001, raw, visits):
@@ -58,9 +58,8 @@ def test_attribution(spark, sf001, visits, model):
     want = brute.attribution(visits, model)
     assert got.keys() == want.keys()
     for k in want:
-        # linear shares are rounded to a millionth of an order and to whole micros of revenue
-        assert got[k][0] == pytest.approx(want[k][0], rel=1e-9, abs=1e-6)
-        assert got[k][1] == pytest.approx(want[k][1], rel=1e-9, abs=1.0)
+        assert got[k][0] == pytest.approx(want[k][0], rel=1e-9)
+        assert got[k][1] == pytest.approx(want[k][1], rel=1e-9)
     orders = brute.orders(visits)
     assert sum(v[0] for v in got.values()) == pytest.approx(len(orders))
     assert sum(v[1] for v in got.values()) == pytest.approx(sum(o[3] for o in orders.values()))

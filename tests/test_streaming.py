@@ -46,7 +46,7 @@ def test_cart_revenue_stream_restarts(spark, sf001, workspace, tmp_path):
     loads.finish(loads.start_cart_revenue(spark, landing, workspace))
     pq.write_table(pieces[1][1], pieces[1][0])
     loads.finish(loads.start_cart_revenue(spark, landing, workspace))
-    got = loads.orders_from_partials(loads.read_batches(workspace, "order_partials"))
+    got = workspace.read("orders").select("order_date", "order_id", "user_id", "revenue_sum")
     want = o.build_orders(read_transactions(spark, os.path.join(sf001, "transactions.parquet")))
     assert bag(got.collect()) == bag(want.collect())
 

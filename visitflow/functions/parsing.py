@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Zoned time texts: wall time, optional fraction of 1-6 digits, one space, a zone.
-TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.(\d{1,6}))? (UTC|PDT|[+-]\d{2}:\d{2})$"
+TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(\.(\d{1,6}))? (UTC|PDT|[+-]\d{2}:\d{2})\z"
 
 # Zone names the export uses, with their fixed offsets. PDT is the shop's UTC-7.
 ZONE_OFFSETS = {"UTC": "+00:00", "PDT": "-07:00"}
 
 # Integer text: optional sign, digits, optionally a fraction made only of zeros.
-NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?\z"
 
 # Export columns that hold integer micros or keys written as text.
 NUMBER_COLUMNS = ("item_price", "item_quantity", "transaction_revenue_currency", "visit_id")

@@ -67,3 +67,13 @@ def utc_text(ts: str | Column) -> Column:
         two(F.pmod(sod, F.lit(60))),
     )
     return F.when(_col(ts).isNotNull(), F.concat(day, F.lit(" "), clock))
+
+
+def format_time(ts: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """A timestamp, or an ISO time text, in UTC and in a pattern of Spark's datetime letters.
+
+    Parts that the pattern leaves out are dropped. The session's time zone plays no part for
+    timestamps, nor for texts that name their zone.
+    """
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp").cast("timestamp_ntz"))
+    return F.date_format(wall, pattern)

@@ -25,28 +25,26 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def input_megabytes(df: DataFrame) -> float | None:
-    """Bytes of the files behind a scan divided by 1,000,000, or None when unknown."""
-    try:
-        files = df.inputFiles()
-        if not files:
-            return None
-        spark = df.sparkSession
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        total = 0
-        for f in files:
-            p = jvm.org.apache.hadoop.fs.Path(f)
-            total += p.getFileSystem(conf).getFileStatus(p).getLen()
-        return total / 1_000_000
-    except Exception:
+def input_megabytes(spark: SparkSession, path: str) -> float | None:
+    """Bytes of the files under a path divided by 1,000,000, from one summary of the folder.
+
+    None where the session has no file system to ask (Spark Connect).
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
         return None
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getContentSummary(folder).getLength() / 1_000_000
 
 
-def audited_read(source: str, query: str, load: Callable[[], DataFrame]) -> tuple[DataFrame, dict]:
+def audited_read(
+    source: str, query: str, load: Callable[[], DataFrame], path: str | None = None
+) -> tuple[DataFrame, dict]:
     """Run a read and describe it: rows, top-level columns, input size, seconds, finish time.
 
     The row count is a Spark job over the source (for Parquet it reads no column data).
+    The input size is known only for a ``path``.
     """
     start = time.perf_counter()
     df = load()
@@ -57,7 +55,7 @@ def audited_read(source: str, query: str, load: Callable[[], DataFrame]) -> tupl
         "query": query,
         "row_count": int(rows),
         "col_count": len(df.columns),
-        "data_mb": input_megabytes(df),
+        "data_mb": input_megabytes(df.sparkSession, path) if path else None,
         "time_sec": float(elapsed),
         "timestamp": _now(),
     }

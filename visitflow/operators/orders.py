@@ -69,16 +69,19 @@ def _order_keys() -> list:
     ]
 
 
+def cart_rows(raw: DataFrame, cart_action: str = CART_ACTION) -> DataFrame:
+    """(order_date, order_id, user_id, item_sku, revenue) of the export's cart rows, repeats included."""
+    revenue = parse_number("transaction_revenue_currency").alias("revenue")
+    return raw.where(F.col("event_action") == cart_action).select(*_order_keys(), "item_sku", revenue)
+
+
 def build_orders(raw: DataFrame, cart_action: str = CART_ACTION) -> DataFrame:
     """Cart revenue per (order_date, order_id, user_id): the orders table.
 
     Revenue is the parsed ``transaction_revenue_currency`` summed over the visit's cart rows,
     repeats included and quantity ignored; a group of only nulls sums to null.
     """
-    carts = raw.where(F.col("event_action") == cart_action).select(
-        *_order_keys(), parse_number("transaction_revenue_currency").alias("revenue")
-    )
-    return carts.groupBy(*ORDER_KEY).agg(F.sum("revenue").alias("revenue_sum"))
+    return cart_rows(raw, cart_action).groupBy(*ORDER_KEY).agg(F.sum("revenue").alias("revenue_sum"))
 
 
 def build_items(raw: DataFrame) -> DataFrame:

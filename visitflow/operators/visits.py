@@ -3,7 +3,7 @@
 A report counts each visit once (see ``dedupe``). Visit-level reports first compute what
 they need from each raw row's own hits with array functions, then drop the hits and dedupe
 the narrow rows, so the only shuffle moves a few columns per visit. Event-level reports
-dedupe the visits (read with a narrowed schema) and then flatten them.
+do the same with the few product fields they use, and unnest them after the dedupe.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow import schemas
+from visitflow.functions import category_level
 from visitflow.operators.dedupe import dedupe_visits, hit_count
-from visitflow.operators.flatten import flatten_sessions
 
 # The tracking plan's action names.
 QUICKVIEW = "Quickview Click"
@@ -84,17 +84,47 @@ def unique_visits(sessions: DataFrame, features: dict[str, Column], keep: list[s
     return dedupe_visits(sessions.select(*cols))
 
 
-def unique_visit_events(sessions: DataFrame) -> DataFrame:
-    """The flat event table over visits counted once (the kept copy of each)."""
-    return flatten_sessions(dedupe_visits(sessions))
+PRODUCT_ACTIONS = (*INTERACTION_ACTIONS, CART_ACTION, REMOVE_ACTION)
 
 
-def event_sessions_schema():
-    """Read schema for event-level reports: the flatten's fields plus the dedupe fields."""
-    keep = dict(schemas.FLATTEN_FIELDS)
-    for k in VISIT_BASE:
-        keep[k] = None
-    return schemas.narrow(schemas.SESSIONS, keep)
+def product_events_schema(category: bool = False):
+    """Read schema of ``unique_product_events``."""
+    product = ["productSKU", "v2ProductCategory"] if category else ["productSKU"]
+    return visit_schema({"hits": {"eventInfo": ["eventAction"], "product": product}})
+
+
+def unique_product_events(sessions: DataFrame, category: bool = False) -> DataFrame:
+    """Views, clicks, carts and removals of products, over visits counted once.
+
+    One row per (hit, product) with a SKU: event_timestamp_utc, visitor_id, visit_id, event_action,
+    item_sku and, if asked for, the category's levels. Hits are reduced to these few fields inside
+    each visit before the dedupe, so its shuffle moves nothing else.
+    """
+
+    def entry(h: Column, p: Column) -> Column:
+        fields = [h["eventInfo"]["eventAction"].alias("event_action"), p["productSKU"].alias("item_sku")]
+        return F.struct(*fields, *([p["v2ProductCategory"].alias("item_category")] if category else []))
+
+    entries = F.flatten(
+        F.transform(
+            F.filter("hits", lambda h: is_event_hit(h) & h["eventInfo"]["eventAction"].isin(*PRODUCT_ACTIONS)),
+            lambda h: F.transform(
+                F.filter(F.coalesce(h["product"], F.array()), lambda p: p["productSKU"].isNotNull()),
+                lambda p: entry(h, p),
+            ),
+        )
+    )
+    rows = unique_visits(sessions, {"entries": entries}).select(
+        F.timestamp_seconds("visitStartTime").alias("event_timestamp_utc"),
+        F.col("fullVisitorId").alias("visitor_id"),
+        F.col("visitId").alias("visit_id"),
+        F.explode("entries").alias("entry"),
+    )
+    rows = rows.select("event_timestamp_utc", "visitor_id", "visit_id", "entry.*")
+    if category:
+        levels = {f"item_category_l{n}": category_level("item_category", n) for n in (1, 2, 3)}
+        rows = rows.withColumns(levels).drop("item_category")
+    return rows
 
 
 def interactions(events: DataFrame) -> DataFrame:

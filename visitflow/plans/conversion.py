@@ -9,29 +9,27 @@ hot SKU gathers its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators.sizing import broadcast_if_small
+from visitflow.operators.ranking import ranked
 from visitflow.operators.visits import (
     CART_ACTION,
     INTERACTION_ACTIONS,
     cart_revenue,
-    event_sessions_schema,
     has_hit,
-    interactions,
     is_event_hit,
-    purchases,
-    unique_visit_events,
+    product_events_schema,
+    unique_product_events,
     unique_visits,
     visit_schema,
 )
 from visitflow.sources.tables import Sources
 
 
-def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat event table over visits counted once."""
-    return unique_visit_events(Sources(spark, data_dir).sessions(event_sessions_schema()))
+def unique_events(spark: SparkSession, data_dir: str, category: bool = False) -> DataFrame:
+    """Product events over visits counted once, with category levels only if asked for."""
+    return unique_product_events(Sources(spark, data_dir).sessions(product_events_schema(category)), category)
 
 
 def _user_conversion(events: DataFrame, key_cols: list, names: list[str]) -> DataFrame:
@@ -41,10 +39,12 @@ def _user_conversion(events: DataFrame, key_cols: list, names: list[str]) -> Dat
     "purchased" flags, then counted per key. No join, and both steps are map-side combined,
     so a hot key never gathers its raw rows in one task. A null key is a group of its own.
     """
-    acts = interactions(events).select(*[c.alias(n) for c, n in zip(key_cols, names)], "visitor_id", F.lit(1).alias("i"), F.lit(0).alias("b"))
-    buys = purchases(events).select(*[c.alias(n) for c, n in zip(key_cols, names)], "visitor_id", F.lit(0).alias("i"), F.lit(1).alias("b"))
-    per_user = acts.unionByName(buys).groupBy(*names, "visitor_id").agg(
-        F.max("i").alias("interacted"), F.max("b").alias("bought")
+    inter = F.col("event_action").isin(*INTERACTION_ACTIONS)
+    bought = F.col("event_action") == CART_ACTION
+    per_user = (
+        events.where(F.col("item_sku").isNotNull() & (inter | bought))
+        .groupBy(*[c.alias(n) for c, n in zip(key_cols, names)], "visitor_id")
+        .agg(F.max(inter.cast("int")).alias("interacted"), F.max(bought.cast("int")).alias("bought"))
     )
     return (
         per_user.where(F.col("interacted") == 1)
@@ -67,8 +67,7 @@ def viewed_not_purchased(events: DataFrame, min_views: int = 1) -> DataFrame:
     """SKUs with at least ``min_views`` interaction rows and no purchase at all, ranked.
 
     One grouped pass per SKU gives interactions, distinct interacting users and whether any
-    purchase exists. The rank is taken over that per-SKU summary, one row per SKU, so it
-    sorts only as many rows as there are SKUs, however many events there are.
+    purchase exists. The rank is taken over that summary, range by range.
     """
     inter = F.col("event_action").isin(*INTERACTION_ACTIONS)
     rows = events.where(F.col("item_sku").isNotNull() & (inter | (F.col("event_action") == CART_ACTION)))
@@ -78,8 +77,7 @@ def viewed_not_purchased(events: DataFrame, min_views: int = 1) -> DataFrame:
         F.count_if(~inter).alias("purchases"),
     )
     never = per_sku.where((F.col("interactions") >= min_views) & (F.col("purchases") == 0)).drop("purchases")
-    rank = F.rank().over(Window.orderBy(F.desc("interactions")))
-    return never.withColumn("rank", rank.cast("int"))
+    return ranked(never, [F.desc("interactions")], ties=True).withColumn("rank", F.col("rank").cast("int"))
 
 
 def viewed_not_purchased_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def category_conversion(events: DataFrame, levels: tuple[int, ...] = (1, 2, 3))
 
 
 def category_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_conversion(unique_events(spark, data_dir))
+    return category_conversion(unique_events(spark, data_dir, category=True))
 
 
 def _cart_visits(sessions: DataFrame, keep: list[str]) -> DataFrame:
@@ -209,10 +207,9 @@ def search_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_conversion(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog brand: interacting users and how many carted one of its products.
 
-    The catalog is the product master, one row per SKU and of fixed size; it is broadcast
-    only after its row count is checked against a bound.
+    The catalog is the product master, one row per SKU; Spark picks the join from its size.
     """
-    brands = broadcast_if_small(
+    brands = (
         catalog.select(F.col("sku").alias("item_sku"), "brand").where(F.col("item_sku").isNotNull())
     )
     tagged = events.where(F.col("item_sku").isNotNull()).join(brands, "item_sku", "left")

@@ -16,9 +16,9 @@ from visitflow.sources.tables import Sources
 from visitflow.sources.workspace import Workspace
 
 
-def orders_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_text_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Write the orders table, under mixed-case names, to a new all-text table; return its rows."""
-    ws = Workspace.for_run(spark, "string_table_sink")
+    ws = workspace or Workspace.for_run(spark, "string_table_sink")
     orders = order_ops.build_orders(Sources(spark, data_dir).transactions()).toDF(
         "Order_Date", "ORDER_ID", "User_Id", "Revenue_Sum"
     )
@@ -26,9 +26,9 @@ def orders_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.read("orders_text")
 
 
-def order_events_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_events_csv_round_trip(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Export the order-events rows as CSV (overwrite) and read them back as text."""
-    ws = Workspace.for_run(spark, "csv_export")
+    ws = workspace or Workspace.for_run(spark, "csv_export")
     src = Sources(spark, data_dir)
     events = order_events_from_sources(src.sessions(schemas.FLATTEN_SESSIONS), src.transactions())
     path = ws.path("orders_items_events_csv")

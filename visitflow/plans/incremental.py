@@ -96,18 +96,18 @@ def _staged_export(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFra
     return ws.replace("export_by_day", with_batch_day(Sources(spark, data_dir).transactions()), ["batch_day"])
 
 
-def incremental_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_items(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Build the items table by merging the export one day at a time."""
-    ws = Workspace.for_run(spark, "items_incremental")
+    ws = workspace or Workspace.for_run(spark, "items_incremental")
     raw = _staged_export(spark, data_dir, ws)
     for day in _batches(raw):
         merge_items(ws, "items", _batch(raw, day))
     return ws.read("items") if ws.exists("items") else order_ops.build_items(raw.drop("batch_day"))
 
 
-def incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_orders(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Build the orders table by upserting the export one day at a time."""
-    ws = Workspace.for_run(spark, "orders_incremental")
+    ws = workspace or Workspace.for_run(spark, "orders_incremental")
     raw = _staged_export(spark, data_dir, ws)
     for day in _batches(raw):
         upsert_orders(ws, "orders", _batch(raw, day), day)

@@ -37,6 +37,7 @@ from visitflow.operators.orders import (
     build_orders,
     build_orders_items,
     build_orders_items_all,
+    cart_rows,
     order_extract,
 )
 from visitflow.sources.sinks import append_text_table
@@ -86,6 +87,16 @@ def order_events_from_sources(sessions: DataFrame, transactions: DataFrame) -> D
     return order_events(event_extract(flatten_sessions(sessions)), order_side_extract(transactions))
 
 
+def audit_sources(spark: SparkSession, sessions_path: str, transactions_path: str, workspace: Workspace) -> None:
+    """Read both sources once and append a row for each to the import log."""
+    reads = (
+        (EVENT_SOURCE, sessions_path, lambda: read_sessions(spark, sessions_path)),
+        (ORDER_SOURCE, transactions_path, lambda: read_transactions(spark, transactions_path)),
+    )
+    logs = run_concurrently(*[lambda r=r: audit_ops.audited_read(*r, path=r[1])[1] for r in reads])
+    audit_ops.append_import_logs(workspace, logs)
+
+
 @dataclass
 class OrderEventsRun:
     events: DataFrame
@@ -112,15 +123,8 @@ def run_order_events(
     or write error propagates and fails the run.
     """
     if audit:
-        (_, ev_log), (transactions, tx_log) = run_concurrently(
-            lambda: audit_ops.audited_read(EVENT_SOURCE, sessions_path, lambda: read_sessions(spark, sessions_path)),
-            lambda: audit_ops.audited_read(
-                ORDER_SOURCE, transactions_path, lambda: read_transactions(spark, transactions_path)
-            ),
-        )
-        audit_ops.append_import_logs(workspace, [ev_log, tx_log])
-    else:
-        transactions = read_transactions(spark, transactions_path)
+        audit_sources(spark, sessions_path, transactions_path, workspace)
+    transactions = read_transactions(spark, transactions_path)
     # The audit describes the whole source; the flatten reads only the fields it uses.
     sessions = read_sessions(spark, sessions_path, schemas.FLATTEN_SESSIONS)
 
@@ -165,47 +169,52 @@ def run_order_events(
     return OrderEventsRun(events=result, written=written, workspace=workspace, join_audit=join_audit)
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, audit: bool = True) -> OrderEventsRun:
+def _run(
+    spark: SparkSession, data_dir: str, job: str, workspace: Workspace | None = None, audit: bool = True
+) -> OrderEventsRun:
     src = Sources(spark, data_dir)
-    ws = Workspace.for_run(spark, job)
+    ws = workspace or Workspace.for_run(spark, job)
     return run_order_events(spark, src.path("ga_sessions"), src.path("transactions"), ws, audit=audit)
 
 
-def order_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_events_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The order-events rows, typed, after appending them to the run's target table."""
-    return _run(spark, data_dir, "order_events").events
+    return _run(spark, data_dir, "order_events", workspace).events
 
 
-def order_events_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_events_end_to_end(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The whole job; returns the all-text rows it appended to the target."""
-    return _run(spark, data_dir, "order_events_end_to_end").written
+    return _run(spark, data_dir, "order_events_end_to_end", workspace).written
 
 
-def join_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_audit_log(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The join-log row of one audited run of the order-events job."""
-    run = _run(spark, data_dir, "join_audit")
+    run = _run(spark, data_dir, "join_audit", workspace)
     return run.workspace.read(audit_ops.JOIN_LOGS)
 
 
-def import_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The import-log rows (one per source read) of one audited run of the order-events job."""
-    run = _run(spark, data_dir, "import_audit")
-    return run.workspace.read(audit_ops.IMPORT_LOGS)
+def import_audit_log(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """The import log after one read of each source; earlier rows of the workspace's log stay."""
+    ws = workspace or Workspace.for_run(spark, "import_audit")
+    src = Sources(spark, data_dir)
+    audit_sources(spark, src.path("ga_sessions"), src.path("transactions"), ws)
+    return ws.read(audit_ops.IMPORT_LOGS)
 
 
-def audited_visit_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def audited_visit_join(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Event and order extracts joined on the visit alone, with suffixed SKU columns.
 
     Keys order_id and user_id are compared as text, null matching null; the SKU is on both
     sides, so it comes out as item_sku_x and item_sku_y. Appends one join-log row.
     """
-    ws = Workspace.for_run(spark, "audited_join")
+    ws = workspace or Workspace.for_run(spark, "audited_join")
     src = Sources(spark, data_dir)
     left = event_extract(flatten_sessions(src.sessions(schemas.FLATTEN_SESSIONS)))
     right = order_side_extract(src.transactions())
     keys = ["order_id", "user_id"]
     output = ["order_id", "user_id", "item_sku_x", "item_sku_y", "event_action", "item_price"]
     check_inputs(left, right, keys, None)
+    left, right = ws.replace_all({"event_extract": left, "order_extract": right}).values()
     full = ws.replace("visit_join_full", full_join(left, right, keys))
     result = project(full, output)
     audit_ops.append_join_log(
@@ -241,32 +250,59 @@ def order_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(events.select(*PREVIEW_ORDER)).select(*events.columns)
 
 
-def load_by_day(events: DataFrame, workspace: Workspace, target: str, day_buckets: int = 16) -> DataFrame:
+def load_by_day(events: DataFrame, workspace: Workspace, target: str) -> DataFrame:
     """Replace, in a target divided by ``load_date``, exactly the dates ``events`` produces.
 
     Uses dynamic partition overwrite: files are staged and the produced dates are swapped in
     when the write commits, so a run that stops part way changes nothing, a rerun completes
     every date, and no date keeps rows of two runs. Other dates are left alone.
+
+    Rows are computed once, into a staging table. Rebalancing by date gives each day few files
+    and spreads a large day over as many tasks as its size needs.
     """
-    rows = events.withColumn("load_date", utc_date("event_timestamp_utc"))
-    # Cluster rows by (day, visit bucket) before the write: each day's part lands in a few
-    # files instead of one per task and day, and no day has to fit in one task.
-    bucket = F.pmod(F.xxhash64("order_id", "user_id"), F.lit(day_buckets))
+    staged = workspace.replace(f"{target}_staged", events.withColumn("load_date", utc_date("event_timestamp_utc")))
     (
-        rows.repartition(F.col("load_date"), bucket)
+        staged.hint("rebalance", F.col("load_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date")
         .parquet(workspace.path(target))
     )
-    produced = rows.select("load_date").distinct()
+    produced = staged.select("load_date").distinct()
     loaded = workspace.read(target)
-    return loaded.join(produced, on="load_date", how="left_semi").select(*rows.columns)
+    return loaded.join(produced, on="load_date", how="left_semi").select(*staged.columns)
 
 
-def order_events_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_events_daily_load(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Load order events by visit day, idempotently; returns the target's produced dates."""
     src = Sources(spark, data_dir)
-    ws = Workspace.for_run(spark, "order_events_daily")
+    ws = workspace or Workspace.for_run(spark, "order_events_daily")
     events = order_events_from_sources(src.sessions(schemas.FLATTEN_SESSIONS), src.transactions())
     return load_by_day(events, ws, "orders_items_events_daily")
+
+
+def daily_revenue_check(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Per day of the orders table: carted items and revenue that the order-events rows link to.
+
+    An item is linked if a purchase row has its order, user and SKU; nulls link to nothing.
+    """
+    keys = ["order_id", "user_id", "item_sku"]
+    linked = events.where("is_purchase = 1").select(F.col("order_id").cast("string"), "user_id", "item_sku")
+    linked = linked.distinct().withColumn("linked", F.lit(1))
+    carted = cart_rows(transactions).groupBy("order_date", *keys).agg(F.sum("revenue").alias("revenue"))
+    tagged = carted.withColumn("order_id", F.col("order_id").cast("string")).join(linked, keys, "left")
+    found = F.col("linked").isNotNull()
+    days = tagged.groupBy(F.col("order_date").alias("day")).agg(
+        F.count("*").alias("carted_items"),
+        F.count("linked").alias("linked_items"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("order_revenue"),
+        F.coalesce(F.sum(F.when(found, F.col("revenue"))), F.lit(0)).alias("linked_revenue"),
+    )
+    return days.withColumn("missing_revenue", F.col("order_revenue") - F.col("linked_revenue"))
+
+
+def daily_revenue_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    transactions = src.transactions()
+    events = order_events_from_sources(src.sessions(schemas.FLATTEN_SESSIONS), transactions)
+    return daily_revenue_check(transactions, events)

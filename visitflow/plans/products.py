@@ -4,16 +4,12 @@ catalog reconciliation and heavy-hitter SKUs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitflow import schemas
 from visitflow.functions import utc_date
 from visitflow.operators.dedupe import dedupe_visits
-from visitflow.operators.sizing import broadcast_if_small
 from visitflow.operators.visits import (
     CART_ACTION,
     PRODUCT_CLICK,
@@ -21,6 +17,7 @@ from visitflow.operators.visits import (
     REMOVE_ACTION,
     interactions,
     purchases,
+    unique_visits,
     visit_schema,
 )
 from visitflow.plans.conversion import unique_events
@@ -85,7 +82,7 @@ def top_products_per_category(events: DataFrame, top: int = 5) -> DataFrame:
 
 
 def top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_products_per_category(unique_events(spark, data_dir))
+    return top_products_per_category(unique_events(spark, data_dir, category=True))
 
 
 def _visit_sets(rows: DataFrame) -> DataFrame:
@@ -169,9 +166,9 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
         proposals = both.join(labels.withColumnRenamed("v", "dst"), "dst").select(
             F.col("src").alias("v"), "label"
         ).unionByName(labels)
-        new = proposals.groupBy("v").agg(F.min("label").alias("label"))
+        new = workspace.replace(f"cc_labels_{i}", proposals.groupBy("v").agg(F.min("label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = workspace.replace(f"cc_labels_{i}", new)
+        labels = new
         if changed == 0:
             break
     return labels
@@ -187,8 +184,8 @@ def basket_bundles(events: DataFrame, workspace: Workspace, min_both: int = 3) -
     )
 
 
-def basket_bundles_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.for_run(spark, "basket_bundles")
+def basket_bundles_report(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    ws = workspace or Workspace.for_run(spark, "basket_bundles")
     return basket_bundles(unique_events(spark, data_dir), ws, min_both=3)
 
 
@@ -201,7 +198,7 @@ def price_variants(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     products = _product_rows(dedupe_visits(sessions)).select(
         F.col("p.productSKU").alias("item_sku"), F.col("p.productPrice").alias("price")
     ).where(F.col("item_sku").isNotNull())
-    lists = broadcast_if_small(
+    lists = (
         catalog.select(F.col("sku").alias("item_sku"), F.col("list_price_micros").alias("list_price"))
     )
     tagged = products.join(lists, "item_sku", "left")
@@ -238,7 +235,7 @@ def catalog_reconciliation(sessions: DataFrame, catalog: DataFrame) -> DataFrame
         F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
     )
     normal = F.upper(F.trim(F.col("sku")))
-    canon = broadcast_if_small(
+    canon = (
         known.groupBy(normal.alias("norm")).agg(F.min("sku").alias("match"))
     )
     tagged = both.withColumn("norm", normal).join(canon, "norm", "left")
@@ -260,45 +257,23 @@ def catalog_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFra
     return catalog_reconciliation(sessions, src.catalog())
 
 
-def heavy_hitters(keys: DataFrame, column: str, error: float = 0.0025) -> DataFrame:
-    """Approximate counts of the keys that make up large shares of ``column``'s values.
-
-    Each task keeps a Misra-Gries summary of at most 1/error counters, merging in Arrow
-    batches, so memory is bounded whatever the number of distinct keys. Summaries add up:
-    the merged estimate undercounts a key by at most ``error`` times the total.
-    """
-    k = int(1 / error)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            merged = summary.add(batch[column].value_counts(), fill_value=0).astype("int64")
-            if len(merged) > k:
-                # Keep at most k counters: subtract the (k+1)-th largest count, drop the rest.
-                merged = merged - merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > 0]
-            summary = merged
-        yield pd.DataFrame({column: summary.index.astype(str), "estimate": summary.values.astype("int64")})
-
-    partial = keys.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        summarize, f"`{column}` string, estimate long"
-    )
-    return partial.groupBy(column).agg(F.sum("estimate").alias("estimate"))
-
-
 def top_skus(sessions: DataFrame, min_share: float = 0.01, error: float = 0.0025) -> DataFrame:
     """SKUs holding at least ``min_share`` of product entries, with approximate entry counts.
 
-    Keys whose estimate is at least ``min_share - error`` of the total are reported, so every
-    key at ``min_share`` appears and none below ``min_share - 2 * error`` does.
+    Spark's frequent-items sketch counts in bounded memory. Keys whose estimate is at least
+    ``min_share - error`` of the total are reported, so every key at ``min_share`` appears and
+    none below ``min_share - 2 * error`` does.
     """
-    products = _product_rows(dedupe_visits(sessions)).select(F.col("p.productSKU").alias("item_sku")).where(
-        F.col("item_sku").isNotNull()
+    entries = F.flatten(F.transform("hits", lambda h: F.coalesce(h["product"]["productSKU"], F.array())))
+    products = unique_visits(sessions, {"skus": entries}).select(F.explode("skus").alias("item_sku"))
+    most = int(1 / (min_share - 2 * error))
+    found = products.where(F.col("item_sku").isNotNull()).agg(
+        F.expr(f"approx_top_k(item_sku, {most}, {int(8 / error)})").alias("top"), F.count("*").alias("total")
     )
-    total = products.count()
-    summary = heavy_hitters(products, "item_sku", error)
-    return summary.where(F.col("estimate") >= F.lit((min_share - error) * total)).select(
-        "item_sku", F.col("estimate").cast("bigint").alias("estimated_entries")
+    return (
+        found.select("total", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= (min_share - error) * F.col("total"))
+        .select(F.col("t.item").alias("item_sku"), F.col("t.count").alias("estimated_entries"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from visitflow import schemas
 from visitflow.functions import key_text, parse_zoned_timestamp, utc_date
 from visitflow.functions.text import category_level
+from visitflow.functions.times import format_time
 from visitflow.operators import quality as q
 from visitflow.operators.flatten import flatten_sessions
 from visitflow.plans.order_events import order_events_from_sources
@@ -129,3 +130,18 @@ def visit_validation(spark: SparkSession, data_dir: str, workspace: Workspace |
     return quarantined.select(
         F.col("fullVisitorId").alias("user_id"), F.col("visitId").alias("visit_id"), "date", "rules"
     )
+
+
+def catalog_update_times(catalog: DataFrame, pattern: str = "dd/MM/yyyy HH:mm") -> DataFrame:
+    """Each SKU's last change as text: in the default pattern, and in ``pattern`` from a time and a text."""
+    text = F.concat(format_time("updated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    return catalog.select(
+        "sku",
+        format_time("updated_at").alias("default_text"),
+        format_time("updated_at", pattern).alias("from_timestamp"),
+        format_time(text, pattern).alias("from_text"),
+    )
+
+
+def catalog_update_times_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_update_times(Sources(spark, data_dir).catalog())

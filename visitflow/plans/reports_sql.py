@@ -449,7 +449,7 @@ SELECT source, medium, count(*) AS orders, CAST(sum(revenue) AS BIGINT) AS reven
 
 LINEAR_TOUCH_SQL = _TOUCHES + """
 , n AS (SELECT id, count(*) AS n FROM t GROUP BY ALL)
-SELECT source, medium, round(sum(1.0 / n.n), 6) AS orders, round(sum(revenue * 1.0 / n.n), 0) AS revenue
+SELECT source, medium, sum(1.0::DOUBLE / n.n) AS orders, sum(revenue::DOUBLE / n.n) AS revenue
 FROM t JOIN n USING (id) GROUP BY ALL
 """
 

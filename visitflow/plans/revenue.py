@@ -12,17 +12,16 @@ window". The work per order is bounded by the visitor's channel count, not its v
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions import utc_date_from_seconds
 from visitflow.operators import orders as order_ops
-from visitflow.operators.dedupe import dedupe_visits
-from visitflow.operators.flatten import flatten_sessions
 from visitflow.operators.timeline import CHUNK_SECONDS, running
 from visitflow.operators.visits import (
-    CART_ACTION,
-    event_sessions_schema,
+    cart_revenue,
+    has_hit,
+    is_event_hit,
     unique_visits,
     visit_schema,
 )
@@ -282,13 +281,16 @@ def linear_touch(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS)
         per_order_channel.join(totals, "transaction_id")
         .join(orders.select("transaction_id", "revenue"), "transaction_id")
         .join(channels, ["fullVisitorId", "channel"])
-        .select("source", "medium", (F.col("touches") / F.col("n")).alias("share"), "revenue")
+        .groupBy("source", "medium", "n")
+        .agg(
+            F.sum("touches").alias("touches"),
+            F.sum(F.col("touches").cast("decimal(20,0)") * F.col("revenue")).alias("revenue"),
+        )
     )
-    # Shares are summed in whatever order the partitions arrive; rounding the sums (orders to
-    # a millionth, revenue to a whole micro) makes the result repeatable.
+    # Whole numbers are summed for each number of touches, and divided by it only then.
     return shares.groupBy("source", "medium").agg(
-        F.round(F.sum("share"), 6).alias("orders"),
-        F.round(F.sum(F.col("share") * F.col("revenue")), 0).alias("revenue"),
+        F.sum(F.col("touches") / F.col("n")).alias("orders"),
+        F.sum(F.col("revenue").cast("double") / F.col("n")).alias("revenue"),
     )
 
 
@@ -298,11 +300,12 @@ def linear_touch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """Daily cart revenue on the event side against the order side's orders table."""
-    events = flatten_sessions(dedupe_visits(sessions))
-    event_side = events.select(
-        utc_date_from_seconds(F.unix_seconds("event_timestamp_utc")).alias("day"),
-        F.when(F.col("event_action") == CART_ACTION, F.col("transaction_revenue_currency")).alias("rev"),
-    ).groupBy("day").agg(F.sum("rev").alias("event_revenue"))
+    visits = unique_visits(sessions, {"has_event": has_hit(lambda h: is_event_hit(h)), "revenue": cart_revenue()})
+    event_side = (
+        visits.where("has_event")
+        .groupBy(utc_date_from_seconds("visitStartTime").alias("day"))
+        .agg(F.sum("revenue").alias("event_revenue"))
+    )
     order_side = (
         order_ops.build_orders(transactions)
         .where(F.col("order_date").isNotNull())
@@ -319,7 +322,8 @@ def revenue_reconciliation(sessions: DataFrame, transactions: DataFrame) -> Data
 
 def revenue_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
-    return revenue_reconciliation(src.sessions(event_sessions_schema()), src.transactions())
+    schema = visit_schema({"hits": {"eventInfo": ["eventAction"], "product": ["productPrice"]}})
+    return revenue_reconciliation(src.sessions(schema), src.transactions())
 
 
 def order_side_coverage(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -366,3 +370,37 @@ def revenue_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def revenue_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_quantiles(_order_sessions(spark, data_dir))
 
+
+
+def channel_path_lengths(sessions: DataFrame) -> DataFrame:
+    """Per first channel: how many visits came before visitors' first orders, and how often.
+
+    A visitor's first order lies in the first visit with a transaction hit that has an id.
+    """
+    ordered = has_hit(
+        lambda h: F.coalesce((h["type"] == "TRANSACTION") & h["transaction"]["transactionId"].isNotNull(), F.lit(False))
+    )
+    place = F.struct("visitStartTime", "visitId")
+    visits = unique_visits(sessions, {"ordered": ordered}, ["trafficSource.source", "trafficSource.medium"])
+    visits = visits.select("fullVisitorId", "ordered", "source", "medium", place.alias("place"))
+    buyers = (
+        visits.groupBy(F.col("fullVisitorId").alias("buyer"))
+        .agg(
+            F.min(F.when(F.col("ordered"), F.col("place"))).alias("order_place"),
+            F.min_by(F.struct("source", "medium"), "place").alias("first"),
+        )
+        .where(F.col("order_place").isNotNull())
+    )
+    counted = (
+        visits.join(buyers, F.col("fullVisitorId").eqNullSafe(F.col("buyer")))
+        .groupBy("buyer", "first")
+        .agg(F.count_if(F.col("place") < F.col("order_place")).alias("visits_before"))
+    )
+    rows = counted.groupBy("first.source", "first.medium", "visits_before").agg(F.count(F.lit(1)).alias("visitors"))
+    total = F.sum("visitors").over(Window.partitionBy("source", "medium"))
+    return rows.withColumn("share", F.col("visitors") / total)
+
+
+def channel_path_lengths_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = visit_schema({"hits": {"transaction": ["transactionId"]}, "trafficSource": ["source", "medium"]})
+    return channel_path_lengths(Sources(spark, data_dir).sessions(schema))

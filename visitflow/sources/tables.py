@@ -89,6 +89,15 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def database_options(options: dict[str, str], query: str | None) -> dict[str, str]:
+    """Reader options of a database source; a query that is read in parallel becomes a subquery."""
+    if query is None:
+        return dict(options)
+    if "partitionColumn" in options:
+        return {**options, "dbtable": f"({query.strip().rstrip(';')}) AS source"}
+    return {**options, "query": query}
+
+
 def read_source(
     spark: SparkSession,
     fmt: str,
@@ -98,16 +107,14 @@ def read_source(
 ) -> DataFrame:
     """Any Spark source given as a format plus options, optionally narrowed by a SQL query.
 
-    For ``jdbc`` the query runs in the remote database (``query`` option) and Spark reads its
+    For ``jdbc`` the query runs in the remote database and Spark reads its
     result, in parallel when the options name a partition column and bounds. For other
     formats the source is read from ``path`` and the query, if any, runs in Spark SQL over it
     as the view ``source``.
     """
-    reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "jdbc":
-        if query is not None:
-            reader = reader.option("query", query)
-        return reader.load()
+        return spark.read.format(fmt).options(**database_options(options or {}, query)).load()
+    reader = spark.read.format(fmt).options(**(options or {}))
     df = reader.load(path) if path is not None else reader.load()
     if query is None:
         return df

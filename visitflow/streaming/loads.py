@@ -30,20 +30,22 @@ from visitflow.sources.workspace import Workspace
 SESSIONS_STREAM_SCHEMA = schemas.narrow(schemas.SESSIONS, {**schemas.FLATTEN_FIELDS, "date": None})
 
 
-def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None) -> DataFrame:
     folder, name = stream_location(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
 
 
-def read_sessions_stream(spark: SparkSession, path: str, files_per_trigger: int = 1, schema=None) -> DataFrame:
-    """Visits as a stream of arriving files, oldest first, a few files per micro-batch."""
+def read_sessions_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None, schema=None) -> DataFrame:
+    """Visits as a stream of arriving files, oldest first; ``files_per_trigger`` bounds a micro-batch if given."""
     return _file_stream(spark, path, schema or SESSIONS_STREAM_SCHEMA, files_per_trigger)
 
 
-def read_transactions_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_transactions_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The order-side export as a stream of arriving files."""
     return _file_stream(spark, path, schemas.TRANSACTIONS, files_per_trigger)
 
@@ -73,6 +75,33 @@ def read_batches(ws: Workspace, table: str) -> DataFrame:
     return ws.read(table).drop("batch_id")
 
 
+def day_writer(
+    ws: Workspace, table: str, day: str, build: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]
+):
+    """A foreachBatch function that keeps ``table`` current, divided by its ``day`` column.
+
+    A batch's partial rows go to a folder of their own, then only the days they touch are added
+    up again and swapped in. A replayed batch overwrites both, so it changes nothing.
+    """
+    partials = ws.path(f"{table}_partials")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = f"{partials}/batch_id={batch_id}"
+        build(batch).write.mode("overwrite").parquet(own)
+        spark = batch.sparkSession
+        touched = spark.read.parquet(own).select(F.col(day).alias("touched")).distinct()
+        rows = spark.read.parquet(partials).join(touched, F.col(day).eqNullSafe(F.col("touched")), "left_semi")
+        (
+            combine(rows)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day)
+            .parquet(ws.path(table))
+        )
+
+    return write
+
+
 def _checkpoint(ws: Workspace, name: str) -> str:
     return ws.path(f"_checkpoints/{name}")
 
@@ -98,9 +127,9 @@ def start_sessions_flatten(spark: SparkSession, source: str, ws: Workspace, tabl
     )
 
 
-def sessions_flatten_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_flatten_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Flatten every available visit file into events_unnest as a stream; return the table."""
-    ws = Workspace.for_run(spark, "sessions_stream")
+    ws = workspace or Workspace.for_run(spark, "sessions_stream")
     finish(start_sessions_flatten(spark, Sources(spark, data_dir).path("ga_sessions"), ws))
     return ws.read("events_unnest")
 
@@ -126,9 +155,9 @@ def start_transactions_load(spark: SparkSession, source: str, ws: Workspace) ->
     )
 
 
-def transactions_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_load_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Type and validate every available export file as a stream; return the typed table."""
-    ws = Workspace.for_run(spark, "transactions_stream")
+    ws = workspace or Workspace.for_run(spark, "transactions_stream")
     finish(start_transactions_load(spark, Sources(spark, data_dir).path("transactions"), ws))
     return read_batches(ws, "transactions_typed")
 
@@ -157,21 +186,22 @@ def orders_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def start_cart_revenue(spark: SparkSession, source: str, ws: Workspace) -> StreamingQuery:
-    """Keep per-batch cart revenue partials current as export files arrive."""
+    """Keep the ``orders`` table current as export files arrive."""
     return (
         read_transactions_stream(spark, source)
-        .writeStream.foreachBatch(batch_writer(ws, {"order_partials": cart_partials}))
+        .writeStream.foreachBatch(day_writer(ws, "orders", "order_date", cart_partials, orders_from_partials))
         .option("checkpointLocation", _checkpoint(ws, "cart_revenue"))
         .trigger(availableNow=True)
         .start()
     )
 
 
-def cart_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_revenue_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The orders table kept current from the streamed export."""
-    ws = Workspace.for_run(spark, "cart_revenue_stream")
+    ws = workspace or Workspace.for_run(spark, "cart_revenue_stream")
     finish(start_cart_revenue(spark, Sources(spark, data_dir).path("transactions"), ws))
-    return orders_from_partials(read_batches(ws, "order_partials"))
+    day = F.col("order_date").cast("date").alias("order_date")
+    return ws.read("orders").select(day, "order_id", "user_id", "revenue_sum")
 
 
 # ---------------------------------------------------------------- hourly interactions
@@ -202,11 +232,9 @@ def interaction_partials(batch: DataFrame) -> DataFrame:
         F.explode("h.product.productSKU").alias("item_sku"),
     ).where(F.col("item_sku").isNotNull() & F.col("t_us").isNotNull())
     hour_us = 3_600_000_000
-    return products.groupBy(
-        F.timestamp_micros(F.floor(F.col("t_us") / hour_us) * hour_us).alias("window_start"),
-        "item_sku",
-        "fullVisitorId",
-    ).agg(F.count(F.lit(1)).alias("n"))
+    window = F.timestamp_micros(F.floor(F.col("t_us") / hour_us) * hour_us)
+    counts = products.groupBy(window.alias("window_start"), "item_sku", "fullVisitorId").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("day", utc_date("window_start"))
 
 
 def start_hourly_interactions(
@@ -225,7 +253,9 @@ def start_hourly_interactions(
         .dropDuplicatesWithinWatermark(["fullVisitorId", "visitId"])
     )
     return (
-        unique.writeStream.foreachBatch(batch_writer(ws, {"interaction_partials": interaction_partials}))
+        unique.writeStream.foreachBatch(
+            day_writer(ws, "hourly_interactions", "day", interaction_partials, hourly_interactions_from_partials)
+        )
         .option("checkpointLocation", _checkpoint(ws, "hourly_interactions"))
         .trigger(availableNow=True)
         .start()
@@ -233,16 +263,16 @@ def start_hourly_interactions(
 
 
 def hourly_interactions_from_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("window_start", "item_sku").agg(
+    return partials.groupBy("day", "window_start", "item_sku").agg(
         F.sum("n").cast("bigint").alias("interactions"), F.count_distinct("fullVisitorId").alias("visitors")
     )
 
 
-def hourly_interactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_interactions_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Hourly interaction counts per SKU from the streamed visits."""
-    ws = Workspace.for_run(spark, "hourly_interactions_stream")
+    ws = workspace or Workspace.for_run(spark, "hourly_interactions_stream")
     finish(start_hourly_interactions(spark, Sources(spark, data_dir).path("ga_sessions"), ws))
-    return hourly_interactions_from_partials(read_batches(ws, "interaction_partials"))
+    return ws.read("hourly_interactions").drop("day")
 
 
 # ---------------------------------------------------------------- order events
@@ -263,9 +293,9 @@ def start_order_events_join(
     )
 
 
-def order_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_events_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Order-event rows produced from streamed visits against the order extract."""
-    ws = Workspace.for_run(spark, "order_events_stream")
+    ws = workspace or Workspace.for_run(spark, "order_events_stream")
     src = Sources(spark, data_dir)
     extract = ws.replace("order_extract", order_side_extract(src.transactions()))
     finish(start_order_events_join(spark, src.path("ga_sessions"), extract, ws))
