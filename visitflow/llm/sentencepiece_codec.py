@@ -26,8 +26,8 @@ from visitflow.llm.textbytes import Texts, range_hashes
 
 SPACE_SIGN = "▁"
 NEVER = np.iinfo(np.int64).max
-MAX_REMEMBERED = 1_500_000
-PIECE_BYTES = 4 << 20
+MAX_REMEMBERED = 700_000
+PIECE_BYTES = 1 << 20
 
 
 def _merge_tree(surface: str, rank: dict[str, int]) -> dict[str, tuple[str, str]] | None:
