@@ -42,8 +42,11 @@ def _order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def channel_visits(sessions: DataFrame) -> DataFrame:
-    """Visits counted once with their channel and their transaction hits."""
+CHANNEL_FIELDS = ("trafficSource.source", "trafficSource.medium")
+
+
+def channel_visits(sessions: DataFrame, keep: tuple[str, ...] = CHANNEL_FIELDS) -> DataFrame:
+    """Visits counted once with their transaction hits and the ``keep`` fields, the channel at least."""
     tx = F.transform(
         F.filter(
             "hits",
@@ -55,7 +58,7 @@ def channel_visits(sessions: DataFrame) -> DataFrame:
             F.coalesce(h["transaction"]["transactionRevenue"], F.lit(0).cast("bigint")).alias("revenue"),
         ),
     )
-    return unique_visits(sessions, {"tx": tx}, keep=["trafficSource.source", "trafficSource.medium"])
+    return unique_visits(sessions, {"tx": tx}, keep=list(keep))
 
 
 def hit_orders(visits: DataFrame) -> DataFrame:
