@@ -5,8 +5,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+import made_up
 from helpers import assert_same_bag, bag
-from visitflow import schemas
+from made_up import hit
 from visitflow.plans import journeys, journeys_sql as js, key_repair, tables
 from visitflow.sources.workspace import Workspace
 from visitflow.streaming import reminders
@@ -20,7 +21,6 @@ CASES = {
     "repaired_export": (key_repair.repaired_export, js.REPAIRED_EXPORT_SQL),
     "reminders": (reminders.cart_reminders_stream, js.CART_REMINDERS_SQL),
 }
-START = 1_784_000_000
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -29,43 +29,14 @@ def test_report_matches_statement(spark, sf001, name):
     assert_same_bag(job(spark, sf001), sql, sf001)
 
 
-def _hit(at: int, action: str, sku: str, price: int = 10, order: str | None = None) -> dict:
-    return {
-        "time": at * 1000,
-        "type": "TRANSACTION" if order else "EVENT",
-        "eventInfo": {"eventAction": action},
-        "transaction": {"transactionId": order, "transactionRevenue": price},
-        "product": [{"productSKU": sku, "productPrice": price}],
-    }
-
-
-def _visits(spark, rows):
-    """Made-up visits from (visitor, seconds after START, source, hits)."""
-    return spark.createDataFrame(
-        [
-            {
-                "fullVisitorId": who,
-                "visitId": START + at,
-                "visitNumber": 1,
-                "visitStartTime": START + at,
-                "date": "20260714",
-                "trafficSource": {"source": source, "campaign": source},
-                "hits": hits,
-            }
-            for who, at, source, hits in rows
-        ],
-        schemas.SESSIONS,
-    )
-
-
 def test_journey_of_one_purchase(spark):
     look, cart = "Product Click", "Add to Cart"
-    visits = _visits(
+    visits = made_up.visits(
         spark,
         [
-            ("a", 0, "ads", [_hit(1, look, "x"), _hit(2, look, "x"), _hit(3, look, "y")]),
-            ("a", 5000, "mail", [_hit(0, look, "x"), _hit(1, cart, "x"), _hit(1, "", "x", order="t1"), _hit(2, look, "x")]),
-            ("b", 9000, None, [_hit(0, look, "x", price=7), _hit(5, "", "z", order="t2")]),
+            ("a", 0, "ads", [hit(1, look, "x"), hit(2, look, "x"), hit(3, look, "y")]),
+            ("a", 5000, "mail", [hit(0, look, "x"), hit(1, cart, "x"), hit(1, "", "x", order="t1"), hit(2, look, "x")]),
+            ("b", 9000, None, [hit(0, look, "x", price=7), hit(5, "", "z", order="t2")]),
             ("c", 10, "ads", None),
         ],
     )
@@ -96,10 +67,10 @@ def test_repairing_twice_changes_nothing_and_feeds_the_order_jobs(spark, sf01, w
 
 def test_late_order_withdraws_its_reminder(spark, workspace):
     write = reminders.reminder_writer(workspace, 86_400)
-    cart = _visits(spark, [("a", 0, "ads", [_hit(5, "Add to Cart", "x")]), ("b", 0, "ads", [_hit(5, "Add to Cart", "x")])])
+    cart = made_up.visits(spark, [("a", 0, "ads", [hit(5, "Add to Cart", "x")]), ("b", 0, "ads", [hit(5, "Add to Cart", "x")])])
     write(cart, 0)
     assert {r.user_id for r in reminders.due_reminders(workspace).collect()} == {"a", "b"}
-    write(_visits(spark, [("a", 86_405, None, [_hit(0, "", "x", order="t")]), ("b", 86_405, None, [_hit(1, "", "x", order="u")])]), 1)
+    write(made_up.visits(spark, [("a", 86_405, None, [hit(0, "", "x", order="t")]), ("b", 86_405, None, [hit(1, "", "x", order="u")])]), 1)
     write(cart, 2)  # exported again
     assert [(r.user_id, r.items) for r in reminders.due_reminders(workspace).collect()] == [("b", 1)]
 
