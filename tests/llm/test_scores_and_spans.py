@@ -89,12 +89,16 @@ def test_personal_data_formats_and_additions(spark, odd_docs):
         parts = [f"u{i}@mail.example", f"10.0.{i}.7", card, f"+1 (499) 555-6{i:03}"]
         rows.append((i, f"{prose(i, 9)} {parts[i % 4]} {prose(i + 500, 9)} {i * 7919 + 10**8}"))
     rows.append((500, f"pay {card} {card} now"))
+    rows.append((501, "ask u7 (at) mail [dot] example today, or meet @ noon. Then go"))
+    rows.append((502, "x" * 300_000 + " @ " + "1" * 300_000 + ".2.3 " + "0" * 5_000 + ".0.0.1"))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     detector = personal_data.fit_detector(docs)
     got = {r.doc_id: r for r in personal_data.find_personal_data(docs, detector, ["doc_id"]).collect()}
     assert [[s.kind for s in got[i].strict] for i in range(4)] == [["email"], ["ip"], ["card"], ["phone"]]
     assert not any(r.added for i, r in got.items() if i < 500)
-    assert got[500].strict == [] and {s.kind for s in got[500].added} <= {"card"}
+    assert got[500].strict == [] and [(s.kind, s.start, s.end) for s in got[500].added] == [("card", 4, 20), ("card", 21, 37)]
+    assert got[501].strict == [] and [(s.kind, s.start, s.end) for s in got[501].added] == [("email", 4, 30)]
+    assert [s.kind for s in got[502].strict] == ["ip"] and got[502].added == []
     odd = personal_data.find_personal_data(odd_docs, detector, ["doc_id"]).collect()
     assert len(odd) == odd_docs.count() and not any(r.strict or r.added for r in odd)
 

@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from visitflow.llm.documents import SAMPLE_BUCKETS, SPAN
 
 KINDS = ("email", "ip", "card", "phone")
+# The first two read a run of characters only once, also where it is very long and no match follows.
 _STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -32,8 +33,9 @@ _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
+_SPELLED = re.compile(r"\x20?[(\[](at|dot)[)\]]\x20?", re.IGNORECASE)
 _WIDE_EMAIL = re.compile(
-    r"[\w.%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[\w-]+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[\w-]+)+", re.IGNORECASE
+    r"[\w.%+-]{1,64}(?:@|\x20?[(\[]at[)\]]\x20?)[\w-]+(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[\w-]+)+", re.IGNORECASE
 )
 _WIDE_NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[\x20().-]{0,3}[0-9])+")
 _NUMBER_PART = re.compile(r"[^\x20]+")
@@ -51,9 +53,10 @@ def luhn(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     if kind == "email":
-        return True
+        return "@" in found
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        parts = [p.lstrip("0") or "0" for p in found.split(".")]
+        return all(len(p) <= 3 and int(p) <= 255 for p in parts)
     digits = _NOT_DIGITS.sub("", found)
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn(digits)
@@ -94,8 +97,13 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
 
 
 def describe(text: str, start: int, rank: int, end: int) -> list[float]:
-    """Format of a span and what stands next to it, as FEATURES numbers."""
+    """Format of a span and what stands next to it, as FEATURES numbers.
+
+    Spelled-out signs of an address count as the signs themselves.
+    """
     found = text[start:end]
+    if rank == 0:
+        found = _SPELLED.sub(lambda m: "@" if m[1].lower() == "at" else ".", found)
     groups = [g for g in _NOT_DIGITS.split(found) if g]
     digits = "".join(groups)
     sizes = [len(g) for g in groups] or [0]
@@ -103,7 +111,7 @@ def describe(text: str, start: int, rank: int, end: int) -> list[float]:
     return [
         rank,
         len(digits),
-        end - start,
+        len(found),
         len(groups),
         max(sizes),
         min(sizes),
@@ -120,6 +128,31 @@ def describe(text: str, start: int, rank: int, end: int) -> list[float]:
     ]
 
 
+def _covered(text: str, spans: list[tuple[int, int, int]]) -> bytearray:
+    """1 for each character inside a span, otherwise 0."""
+    out = bytearray(len(text))
+    for start, _, end in spans:
+        out[start:end] = b"\x01" * (end - start)
+    return out
+
+
+def examples(text: str) -> Iterator[tuple[list[float], bool]]:
+    """Described candidates of a text, and whether each is a strict match.
+
+    A candidate that has a strict format by itself, but failed because it ran into the next number,
+    is no example of either kind.
+    """
+    found = candidates(text)
+    if not found:
+        return
+    strict = strict_spans(text)
+    matches, covered = set(strict), _covered(text, strict)
+    for start, rank, end in found:
+        match = (start, rank, end) in matches
+        if match or 1 in covered[start:end] or (0, rank, end - start) not in strict_spans(text[start:end]):
+            yield describe(text, start, rank, end), match
+
+
 @dataclass
 class BoostedTrees:
     """Additive logistic model of trees with three levels of threshold tests."""
@@ -171,18 +204,20 @@ class Detector:
 
     def added(self, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """The likeliest candidates above their kind's threshold that overlap nothing taken."""
-        if self.trees is None:
+        found = candidates(text) if self.trees else []
+        if not found:
             return []
-        busy = [(a, b) for a, _, b in taken]
-        free = [c for c in candidates(text) if not any(c[0] < b and a < c[2] for a, b in busy)]
+        covered = _covered(text, taken)
+        free = [c for c in found if 1 not in covered[c[0] : c[2]]]
         if not free:
             return []
         chance = self.trees.predict(np.array([describe(text, *c) for c in free], dtype=float))
         out: list[tuple[int, int, int]] = []
         for i in sorted(range(len(free)), key=lambda i: (-chance[i], free[i])):
             start, rank, end = free[i]
-            if chance[i] >= self.thresholds[rank] and not any(start < b and a < end for a, _, b in out):
+            if chance[i] >= self.thresholds[rank] and 1 not in covered[start:end]:
                 out.append(free[i])
+                covered[start:end] = b"\x01" * (end - start)
         return out
 
 
@@ -198,22 +233,15 @@ def fit_detector(
     total = docs.count()
     share = int(SAMPLE_BUCKETS * min(1.0, rows / max(total, 1)))
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = [], []
-            for text in batch.column(0).to_pylist():
-                strict = set(strict_spans(text))
-                for c in candidates(text):
-                    x.append(describe(text, *c))
-                    y.append(c in strict)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([[float(v) for v in row] for row in x], pa.list_(pa.float64())), pa.array(y, pa.bool_())],
-                ["x", "y"],
-            )
+            found = [e for text in batch.column(0).to_pylist() for e in examples(text)]
+            x = pa.array([[float(v) for v in row] for row, _ in found], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([x, pa.array([y for _, y in found], pa.bool_())], ["x", "y"])
 
     sample = docs.where(F.col("text").isNotNull())
     sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_BUCKETS)) < share).select("text")
-    found = sample.mapInArrow(examples, "x array<double>, y boolean")
+    found = sample.mapInArrow(run, "x array<double>, y boolean")
     table = found.orderBy(F.xxhash64("x"), "x", "y").limit(max_candidates).toPandas()
     if table["y"].nunique() < 2:
         return Detector(None, np.full(len(KINDS), np.inf))
