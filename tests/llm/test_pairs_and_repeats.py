@@ -52,6 +52,28 @@ def test_large_groups_are_compared_in_blocks(spark, work, monkeypatch):
     assert [got[i] for i in range(40)] == linked_groups(texts)[1]
 
 
+def test_near_copies_are_not_compared_pair_by_pair(spark, work, monkeypatch):
+    base, texts = prose(11, 200).split(), []
+    for i in range(400):
+        words = list(base)
+        words[i % 200] = f"w{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 16)
+    compared = []
+    for name in ("_cells", "_visits"):
+
+        def counted(*args, run=getattr(ngram_join, name, None)):
+            rows = run(*args)
+            compared.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(ngram_join, name, counted, raising=False)
+    got = ngram_join.link_similar(docs, work, 4).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs, work):
     clashing = odd_docs.withColumnRenamed("lang", "row").withColumnRenamed("source", "set_id")
     kept = ngram_join.keep_one_of_each(clashing, work, 4)

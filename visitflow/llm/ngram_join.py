@@ -8,9 +8,14 @@ occur in another text; summing each fragment's shared shingles settles most of a
 without looking at pairs. The test is repeated among the texts that are left.
 
 Then for pairs. Texts left over meet if they share one of their rarest shingles, as partners must.
-The texts of such a group are compared in blocks: fragment by fragment, one matrix product counts
-the overlaps of all pairs of a block. Pairs never become rows; a block hands on only enough links
-to keep its connected texts together. Texts with equal sets are one class from the start.
+The texts of a small group are compared in one block: fragment by fragment, a matrix product counts
+the overlaps of all its pairs. Pairs never become rows; a block hands on only enough links to keep
+its connected texts together. Texts with equal sets are one class from the start.
+
+A large group first faces a sample of its own texts, the pivots. Texts that link with pivots of one
+class need no comparison with each other, and as 1 - similarity is a metric, a text can only link
+with them if it is near one of those pivots itself. Texts that link with no pivot go on as a smaller
+group with new pivots. Only where most texts link with no pivot are all pairs compared, in blocks.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from visitflow.llm.textbytes import BLOCK_BYTES, Texts, mix, pieces, shingles
 from visitflow.sources.workspace import Workspace
 
 PERCENT = 75
+NEAR_PERCENT = 2 * PERCENT - 100  # two texts that link with each other or a third are this similar
 BLOCK_TEXTS = 1024
 FRAGMENT_COLUMNS = 2048
 MAX_COMMON = 50_000
@@ -102,28 +108,38 @@ def _enough(shared: str, size: str) -> Column:
     return F.col(shared) * 100 >= F.col(size) * PERCENT
 
 
-def _link_block(sets: list[np.ndarray], split: int) -> list[tuple[int, int]]:
-    """Links that connect the linked sets of a block, as pairs of positions.
-
-    With a ``split``, only pairs across it are compared; without (0) all pairs are.
-    """
-    sizes = np.array([len(s) for s in sets])
+def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
+    """How many hashes each set on the left shares with each on the right."""
     flat = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(flat, kind="stable")
     group, times = runs(starts_group(flat[order]))
     keep = times[group] > 1
     owner, column = owner[order][keep], group[keep]
     column = runs(starts_group(column))[0] if len(column) else column
-    left, right = (slice(0, split), slice(split, None)) if split else (slice(None), slice(None))
-    overlap = np.zeros((len(sizes[left]), len(sizes[right])), dtype=np.float32)
+    places = np.arange(len(sets))
+    overlap = np.zeros((len(places[left]), len(places[right])), dtype=np.float32)
     edges = np.searchsorted(column, np.arange(0, (column[-1] + 1 if len(column) else 0) + FRAGMENT_COLUMNS, FRAGMENT_COLUMNS))
     for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
         has = np.zeros((len(sets), FRAGMENT_COLUMNS), dtype=np.float32)
         has[owner[a:b], column[a:b] - k * FRAGMENT_COLUMNS] = 1
         overlap += has[left] @ has[right].T
-    linked = overlap * (100 + PERCENT) >= PERCENT * (sizes[left][:, None] + sizes[right][None, :])
-    return _forest(linked, split)
+    return overlap
+
+
+def _similar(overlap: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs of sets with these overlaps and sizes have a Jaccard similarity of ``percent``."""
+    return overlap * (100 + percent) >= percent * (left[:, None] + right[None, :])
+
+
+def _link_block(sets: list[np.ndarray], split: int) -> list[tuple[int, int]]:
+    """Links that connect the linked sets of a block, as pairs of positions.
+
+    With a ``split``, only pairs across it are compared; without (0) all pairs are.
+    """
+    sizes = np.array([len(s) for s in sets])
+    left, right = (slice(0, split), slice(split, None)) if split else (slice(None), slice(None))
+    return _forest(_similar(_overlaps(sets, left, right), sizes[left], sizes[right], PERCENT), split)
 
 
 def _forest(linked: np.ndarray, offset: int) -> list[tuple[int, int]]:
@@ -177,6 +193,39 @@ def _link_cells(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _face_pivots(table: pa.Table) -> pa.Table:
+    """The classes of pivots (side 1) that each text of a block (side 2) links with or is near to.
+
+    Pivots that links connect are one class, named by its smallest set. All blocks of a group see
+    the same pivots, so they agree on the classes.
+    """
+    table = table.sort_by([("side", "ascending"), ("set_id", "ascending")])
+    ids = table.column("set_id").to_numpy()
+    sets = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+    sizes, n = np.array([len(s) for s in sets]), int((table.column("side").to_numpy() == 1).sum())
+    linked = near = np.zeros((0, len(sets) - n), dtype=bool)
+    names = ids[:0]
+    if n:
+        overlap = _overlaps(sets, slice(0, n), slice(None))
+        alike = _similar(overlap, sizes[:n], sizes, PERCENT)
+        label = np.arange(n)
+        for root, k in _forest(alike[:, :n], 0):
+            label[k] = root
+        order = np.argsort(label, kind="stable")
+        first = np.flatnonzero(starts_group(label[order]))
+        names = ids[label[order][first]]
+        linked = np.logical_or.reduceat(alike[order, n:], first, axis=0)
+        close = _similar(overlap[:, n:], sizes[:n], sizes[n:], NEAR_PERCENT)
+        near = np.logical_or.reduceat(close[order], first, axis=0) & ~linked
+
+    def lists(which: np.ndarray) -> pa.Array:
+        ends = np.append(0, np.cumsum(which.sum(axis=0)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names[np.nonzero(which.T)[1]], pa.int64()))
+
+    group = table.column("component").slice(n)
+    return pa.table({"set_id": ids[n:], "component": group, "linked": lists(linked), "near": lists(near)})
+
+
 def _rarest(common: np.ndarray, times: np.ndarray, parts: int) -> Callable:
     """Rows that tie each set to its rarest shingles: enough of them that partners share one."""
 
@@ -271,7 +320,7 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     met = left.mapInArrow(rarest, DEALT).groupBy("fragment").applyInArrow(_meet, "a long, b long")
     groups = connected_components(met, work, "groups")
 
-    links = _cells(left, groups, work).groupBy("task").applyInArrow(_link_cells, "a long, b long")
+    links = _link_groups(left.join(groups.withColumnRenamed("node", "set_id"), "set_id"), work)
     linked = connected_components(links, work, "links").withColumnRenamed("node", "set_id")
     least = known.where("set_id <> 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     least = least.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -287,16 +336,84 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     )
 
 
-def _cells(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+def _link_groups(sets: DataFrame, work: Workspace) -> DataFrame:
+    """(a, b): enough links to connect all linked sets of each group (``component``)."""
+    sets = work.replace("grouped", sets.select("set_id", "hashes", "component", F.lit(None).cast("long").alias("before")))
+    links, rest, step = [], [], 0
+    while True:
+        size = sets.groupBy("component").agg(F.count("*").alias("texts"), F.first("before").alias("before"))
+        halved = F.coalesce("before", 2 * F.col("texts")) >= 2 * F.col("texts")
+        large = work.replace(f"large_{step}", size.where((F.col("texts") > BLOCK_TEXTS) & halved).drop("before"))
+        own = sets.drop("before").join(F.broadcast(large), "component", "left")  # a row for a thousand texts at most
+        rest.append(own.where("texts is null").select("set_id", "hashes", "component"))
+        if large.isEmpty():
+            break
+        own = own.where("texts is not null")
+        faced = own.select("component", "texts", "set_id", "hashes", F.explode(_facing(step)).alias("at"))
+        faced = faced.select("component", "at.block", "at.side", "set_id", "hashes").groupBy("component", "block")
+        kinds = "set_id long, component long, linked array<long>, near array<long>"
+        faced = work.replace(f"faced_{step}", faced.applyInArrow(_face_pivots, kinds))
+        links.append(faced.select(F.explode("linked").alias("a"), F.col("set_id").alias("b")))
+        visits = _visits(faced, sets, work, step)
+        links.append(visits.groupBy("task").applyInArrow(_link_cells, "a long, b long"))
+        free = faced.where(F.size("linked") == 0).select("set_id")
+        free = own.join(free, "set_id").select("set_id", "hashes", "component", F.col("texts").alias("before"))
+        step += 1
+        sets = work.replace(f"free_{step}", free)
+    left = rest[0]
+    for more in rest[1:]:
+        left = left.unionByName(more)
+    out = _cells(left, work).groupBy("task").applyInArrow(_link_cells, "a long, b long")
+    for more in links:
+        out = out.union(more)
+    return out
+
+
+def _facing(step: int) -> Column:
+    """Where a set of a large group is compared: in its own block, and as a pivot in every block."""
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS)
+    own = F.struct(F.pmod(F.xxhash64("set_id"), blocks).alias("block"), F.lit(2).alias("side"))
+    pivot = F.pmod(F.xxhash64("set_id", F.lit(step)), 2 * blocks) == 0
+    every = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(k.alias("block"), F.lit(1).alias("side")))
+    return F.when(pivot, F.concat(F.array(own), every)).otherwise(F.array(own))
+
+
+def _visits(faced: DataFrame, sets: DataFrame, work: Workspace, step: int) -> DataFrame:
+    """(task, cell, side, set_id, hashes): texts near a class of pivots meet the texts linked with it.
+
+    Texts that links already lead between don't meet.
+    """
+    home = F.get("linked", F.lit(0))
+    merged = faced.where(F.size("linked") > 1).select(home.alias("a"), F.explode("linked").alias("b"))
+    merged = connected_components(merged, work, f"classes_{step}")
+    visits = faced.select("set_id", home.alias("home"), F.explode("near").alias("target"))
+    for c in ("home", "target"):
+        visits = visits.join(merged.toDF(c, f"{c}_class"), c, "left")
+        visits = visits.withColumn(f"{c}_class", F.coalesce(f"{c}_class", c))
+    visits = visits.where("home is null or home_class > target_class").select("set_id", "target")
+    visits = work.replace(f"visits_{step}", visits)
+    members = faced.where(F.size("linked") > 0).select("set_id", home.alias("target"))
+    blocks = F.ceil(F.count("*") / BLOCK_TEXTS)
+    plan = visits.groupBy("target").agg(blocks.alias("guests")).join(members.groupBy("target").agg(blocks.alias("hosts")), "target")
+
+    def place(rows: DataFrame, side: int, own: str, other: str) -> DataFrame:
+        rows = rows.join(plan, "target").withColumn(own, F.pmod(F.xxhash64("set_id"), F.col(own)))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        return rows.select("set_id", F.lit(side).alias("side"), F.xxhash64("target", "hosts", "guests").alias("cell"))
+
+    rows = place(members, 1, "hosts", "guests").union(place(visits, 2, "guests", "hosts"))
+    return rows.join(sets, "set_id").select(F.col("cell").alias("task"), "cell", "side", "set_id", "hashes")
+
+
+def _cells(own: DataFrame, work: Workspace) -> DataFrame:
     """(task, cell, side, set_id, hashes): the blocks of sets to compare.
 
     A group of up to BLOCK_TEXTS sets is one cell. A larger one is cut by set size, as partners
     differ by a quarter at most, and by a hash of the set; every two blocks that may hold partners
     share a cell.
     """
-    own = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id")
     band = F.floor(F.log(F.octet_length("hashes") / 8) / F.log(F.lit(100 / PERCENT)) + 1e-9)
-    own = work.replace("grouped", own.withColumn("band", band))
+    own = work.replace("banded", own.withColumn("band", band))
     size = own.groupBy("component").count().withColumnRenamed("count", "texts")
     size = size.where(F.col("texts") > 1)
     bands = own.groupBy("component", "band").count()
@@ -325,9 +442,10 @@ def _cells(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     downward = F.transform(upto(F.coalesce("blocks_before", F.lit(0))), lambda k: at(b * 2 - 1, F.lit(2), k, block))
     whole = F.array(F.struct(F.xxhash64("component").alias("cell"), F.lit(0).alias("side")))
     cells = F.when(F.col("texts") <= BLOCK_TEXTS, whole).otherwise(F.concat(same, upward, downward))
-    rows = rows.select("set_id", "hashes", F.explode(cells).alias("at"))
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.select(F.pmod("at.cell", F.lit(4 * parts)).alias("task"), "at.cell", "at.side", "set_id", "hashes")
+    rows = rows.select("set_id", "hashes", "texts", F.explode(cells).alias("at"))
+    parts = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.when(F.col("texts") > BLOCK_TEXTS, F.col("at.cell")).otherwise(F.pmod("at.cell", F.lit(4 * parts)))
+    return rows.select(task.alias("task"), "at.cell", "at.side", "set_id", "hashes")
 
 
 def keep_one_of_each(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
