@@ -107,6 +107,28 @@ def test_repeated_passages_match_every_200_byte_string(odd_docs, no_docs, work):
     assert repeated_passages.remove_repeats(no_docs, work, 4).count() == 0
 
 
+def test_a_passage_in_many_documents_is_spread_over_fragments(spark, work, monkeypatch):
+    passage = prose(20, 80)
+    texts = [f"{prose(100 + i, 60)} {passage} {prose(9000 + i, 60)}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def limited(run):
+        def checked(table):
+            if table.nbytes > 80_000:
+                raise MemoryError(f"{table.nbytes} bytes in one group")
+            return run(table)
+
+        return checked
+
+    for name in ("_compare", "_in_two_chunks"):
+        monkeypatch.setattr(repeated_passages, name, limited(getattr(repeated_passages, name, None)), raising=False)
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    repeats = [[i for i in range(len(t) - 199) if seen[t[i : i + 200]] > 1] for t in texts]
+    want = {k: len({i + j for i in found for j in range(200)}) for k, found in enumerate(repeats)}
+    got = repeated_passages.remove_repeats(docs, work, 32).collect()
+    assert {r.doc_id: r.n_removed for r in got} == want and min(want.values()) >= len(passage)
+
+
 def test_fingerprints_of_equal_texts_and_their_edits(odd_docs, no_docs):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(odd_docs.where("doc_id <> 9 and doc_id <> 3"), 4).collect()}
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint

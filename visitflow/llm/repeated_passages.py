@@ -9,7 +9,9 @@ repeats are found in the dictionary of phrases instead of in the corpus:
 - a trigger that occurs once has no repeats at all, which settles most of an ordinary corpus;
 - phrases that share a trigger but differ compare their own 200-byte strings.
 
-Only the last kind needs text again, and only the phrases' own.
+Only the last kind needs text again, and only the phrases' own. Their strings are hashed in chunks of
+a few megabytes, and each chunk asks once for every hash whether another chunk has it too. So a passage
+that many documents share, each with other text around it, is spread over all fragments.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ TRIGGER = 100
 _CHOICES = LENGTH - TRIGGER + 1
 _PLACE = np.uint64((1 << 24) - 1)
 _PACKED = {"trigger": np.uint32, "phrase": np.uint64, "row": np.int64, "start": np.uint32, "count": np.uint8}
+_CUT = {"row": np.int64, "start": np.uint32, "count": np.uint8, "role": np.uint8}
 ALL, ASKS, ANSWERS = 1, 2, 3  # repeats as a whole; compares its strings; is only compared with
 
 
@@ -87,37 +90,67 @@ def _classify(table: pa.Table) -> pa.Table:
     compared = np.flatnonzero(variants & new_phrase)
     at = np.concatenate((np.flatnonzero(again), compared))
     role = np.concatenate((np.full(again.sum(), ALL), np.where(again[compared], ANSWERS, ASKS)))
-    group = table.column("fragment")[0].as_py() + (trigger[at].astype(np.int64) << 16)
-    columns = [row[at], start[at].astype(np.int64), count[at].astype(np.int32), role.astype(np.int32), group]
-    return pa.table(dict(zip(("row", "start", "count", "role", "trigger"), map(pa.array, columns))))
-
-
-def _compare(table: pa.Table) -> pa.Table:
-    """Strings that occur in another place among phrases with the same trigger, as runs."""
-    text = table.column("text").combine_chunks()
-    size = np.array([len(t.as_buffer()) for t in text], dtype=np.int64)
-    data = np.frombuffer(b"".join(text.to_pylist()), np.uint8)
-    row, start, count, role = (table.column(c).to_numpy() for c in ("row", "start", "count", "role"))
-    owner = np.repeat(np.arange(len(row)), count)
+    columns = [row[at], start[at].astype(np.int64), count[at].astype(np.int32), role.astype(np.int32)]
+    return pa.table(dict(zip(("row", "start", "count", "role"), map(pa.array, columns))))
+
+
+def _strings(chunk: dict[str, pa.Scalar]) -> tuple[np.ndarray, ...]:
+    """Hash, phrase number and place in its phrase of every 200-byte string of a chunk."""
+    count = np.frombuffer(chunk["count"].as_buffer(), _CUT["count"]).astype(np.int64)
+    owner = np.repeat(np.arange(len(count)), count)
     shift = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    size = count + LENGTH - 1
     at = (np.cumsum(size) - size)[owner] + shift
-    hashes = range_hashes(data, at, at + LENGTH)
+    return range_hashes(np.frombuffer(chunk["text"].as_buffer(), np.uint8), at, at + LENGTH), owner, shift
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for values in zip(*batch.columns):
+            yield dict(zip(batch.schema.names, values))
+
+
+def _deal_strings(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            hashes = np.unique(_strings(chunk)[0])
+            dealt = deal((hashes >> np.uint64(32)) % np.uint64(parts), {"hashes": hashes})
+            yield dealt.append_column("chunk", pa.array([chunk["chunk"].as_py()] * len(dealt), pa.int64()))
+
+    return run
+
+
+def _in_two_chunks(table: pa.Table) -> pa.Table:
+    """The hashes of one fragment that several chunks have, for each of these chunks."""
+    (hashes,) = gather(table, {"hashes": np.uint64})
+    sizes = [len(h.as_buffer()) // 8 for h in table.column("hashes")]
+    chunk = np.repeat(table.column("chunk").to_numpy(), sizes)
     order = np.argsort(hashes, kind="stable")
     group, times = runs(starts_group(hashes[order]))
-    again = np.empty(len(hashes), dtype=bool)
-    again[order] = times[group] > 1
-    hit = np.flatnonzero(again & (role[owner] == ASKS))
-    first = np.ones(len(hit), dtype=bool)
-    first[1:] = (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)
-    _, length = runs(first)
-    head = hit[first]
-    return pa.table(
-        {
-            "row": pa.array(row[owner[head]], pa.int64()),
-            "start": pa.array(start[owner[head]] + shift[head], pa.int64()),
-            "count": pa.array(length, pa.int32()),
-        }
-    )
+    order = order[times[group] > 1]
+    order = order[np.argsort(chunk[order], kind="stable")]
+    hashes, chunk = hashes[order], chunk[order]
+    first = np.flatnonzero(starts_group(chunk))
+    shared = [hashes[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(chunk)))]
+    return pa.table({"chunk": pa.array(chunk[first], pa.int64()), "shared": pa.array(shared, pa.binary())})
+
+
+def _mark_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of a chunk that occur in another place, as runs."""
+    for chunk in _chunks(batches):
+        hashes, owner, shift = _strings(chunk)
+        row, start, _, role = (np.frombuffer(chunk[c].as_buffer(), t) for c, t in _CUT.items())
+        _, at, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = np.frombuffer(b"".join(chunk["shared"].as_py() or []), np.uint64)
+        again = (times[at] > 1) | np.isin(hashes, shared)
+        hit = np.flatnonzero(again & (role[owner] == ASKS))
+        first = np.ones(len(hit), dtype=bool)
+        first[1:] = (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)
+        _, length = runs(first)
+        head = hit[first]
+        columns = [row[owner[head]], start[owner[head]] + shift[head], length]
+        arrays = [pa.array(c.astype(t)) for c, t in zip(columns, (np.int64, np.int64, np.int32))]
+        yield pa.RecordBatch.from_arrays(arrays, names=["row", "start", "count"])
 
 
 def _find_phrases(parts: int):
@@ -134,19 +167,26 @@ def _find_phrases(parts: int):
 
 
 def _cut_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of phrases that must be compared, from (row, text, phrases)."""
-    names = ["row", "start", "count", "role", "trigger", "text"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+    """The phrases that must be compared, from (row, text, phrases), packed into chunks."""
+
+    def packed() -> pa.RecordBatch:
+        columns = [np.array(c, t).tobytes() for c, t in zip(zip(*out), _CUT.values())]
+        return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in (*columns, b"".join(cut))], [*_CUT, "text"])
+
+    out, cut, size = [], [], 0
     for batch in batches:
-        out = []
         for row, text, wanted in zip(*batch.columns):
             data = text.as_buffer()
             for p in wanted.as_py():
-                end = p["start"] + p["count"] - 1 + LENGTH
-                piece = data.slice(p["start"], end - p["start"]).to_pybytes()
-                out.append((row.as_py(), p["start"], p["count"], p["role"], p["trigger"], piece))
-        columns = list(zip(*out)) or [[]] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+                length = p["count"] - 1 + LENGTH
+                cut.append(data.slice(p["start"], length).to_pybytes())
+                out.append((row.as_py(), p["start"], p["count"], p["role"]))
+                size += length
+                if size >= 4 * BLOCK_BYTES:
+                    yield packed()
+                    out, cut, size = [], [], 0
+    if out:
+        yield packed()
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,15 +222,19 @@ def remove_repeats(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     packed = "fragment int, " + ", ".join(f"{c} binary" for c in _PACKED)
     found = source.select("row", "text").mapInArrow(_find_phrases(parts), packed)
     spans = "row long, start long, count int"
-    judged = found.groupBy("fragment").applyInArrow(_classify, f"{spans}, role int, trigger long")
+    judged = found.groupBy("fragment").applyInArrow(_classify, f"{spans}, role int")
     judged = work.replace("phrases", judged)
 
     texts = source.repartition(parts, "row")  # shuffled once, read by both joins
     wanted = judged.where(F.col("role") != ALL).groupBy("row")
-    wanted = wanted.agg(F.collect_list(F.struct("start", "count", "role", "trigger")).alias("wanted"))
+    wanted = wanted.agg(F.collect_list(F.struct("start", "count", "role")).alias("wanted"))
     cut = texts.join(wanted, "row").select("row", "text", "wanted")
-    cut = cut.mapInArrow(_cut_phrases, f"{spans}, role int, trigger long, text binary")
-    shared = cut.groupBy(F.pmod(F.xxhash64("trigger"), F.lit(4 * parts)).alias("part")).applyInArrow(_compare, spans)
+    cut = cut.mapInArrow(_cut_phrases, ", ".join(f"{c} binary" for c in (*_CUT, "text")))
+    cut = work.replace("chunks", cut.withColumn("chunk", F.monotonically_increasing_id()))
+    dealt = cut.mapInArrow(_deal_strings(parts), "fragment int, hashes binary, chunk long").groupBy("fragment")
+    shared = dealt.applyInArrow(_in_two_chunks, "chunk long, shared binary")
+    shared = shared.groupBy("chunk").agg(F.collect_list("shared").alias("shared"))
+    shared = cut.join(shared, "chunk", "left").mapInArrow(_mark_strings, spans)
 
     gone = judged.where(F.col("role") == ALL).select("row", "start", "count").unionByName(shared)
     gone = gone.groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
