@@ -103,6 +103,20 @@ def test_personal_data_formats_and_additions(spark, odd_docs):
     assert len(odd) == odd_docs.count() and not any(r.strict or r.added for r in odd)
 
 
+def test_phones_without_country_code_and_many_spelled_out_addresses(spark):
+    # Addresses and numbers are made up for the test.
+    rows = []
+    for i in range(300):
+        part = [f"+1 (499) 555-6{i:03}", f"u{i} (at) mail [dot] example", f"u{i} (at) mail [dot] example", f"u{i}@mail.example"][i % 4]
+        rows.append((i, f"{prose(i, 9)} {part} {prose(i + 500, 9)} {i * 7919 + 10**8}"))
+    rows.append((500, "call (017) 555-7713 today"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, personal_data.fit_detector(docs), ["doc_id"]).collect()
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.added] for r in found}
+    assert got[500] == [("phone", 5, 19)]
+    assert all([kind for kind, _, _ in got[i]] == ["email"] * (i % 4 in (1, 2)) for i in range(300))
+
+
 def test_ledger_scans_each_text_and_rule_version_once(spark, odd_docs, work):
     key = "f33e61083db5dbdf4bd2369d2f80176e57f7fda2"  # made up for the test
     rows = [(1, f"é Token = '{key}' x"), (2, f"é Token = '{key}' x"), (3, "password: short"), (4, None)]

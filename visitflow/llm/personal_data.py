@@ -3,8 +3,8 @@
 Strict formats (e-mail addresses, IP addresses, card and phone numbers) always count. Wide
 generators propose more, overlapping spans: numbers that ran together, spelled-out addresses,
 numbers without their usual signs. Boosted trees learn from the strict matches how such spans and
-their surroundings look, a threshold for each kind is set on rows kept aside, and the best
-candidates that overlap nothing else are added.
+their surroundings look, also with a phone number's country code dropped. A threshold for each kind
+is set on rows kept aside, and the best candidates that overlap nothing else are added.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ _WIDE_EMAIL = re.compile(
     r"[\w.%+-]{1,64}(?:@|\x20?[(\[]at[)\]]\x20?)[\w-]+(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[\w-]+)+", re.IGNORECASE
 )
 _WIDE_NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[\x20().-]{0,3}[0-9])+")
+_COUNTRY = re.compile(r"\+[0-9]{1,3}(?:[\x20.-]+|(?=\())")
 _NUMBER_PART = re.compile(r"[^\x20]+")
 MAX_PARTS = 6
 FEATURES = 16
@@ -136,11 +138,27 @@ def _covered(text: str, spans: list[tuple[int, int, int]]) -> bytearray:
     return out
 
 
-def examples(text: str) -> Iterator[tuple[list[float], bool]]:
-    """Described candidates of a text, and whether each is a strict match.
+def _without_country(text: str, start: int, end: int) -> list[float] | None:
+    """A phone number described as it would look here without its country code.
 
-    A candidate that has a strict format by itself, but failed because it ran into the next number,
-    is no example of either kind.
+    None where the code can't be told from the number, or only a plain run of digits would be left.
+    """
+    code = _COUNTRY.match(text, start, end)
+    rest = text[code.end() : end] if code else ""
+    if not rest or rest.isdigit():
+        return None
+    before = text[max(0, start - 2) : start]
+    span = (len(before), KINDS.index("phone"), len(before) + len(rest))
+    changed = before + rest + text[end : end + 2]
+    return describe(changed, *span) if span in candidates(changed) else None
+
+
+def examples(text: str) -> Iterator[tuple[list[float], bool, bool]]:
+    """Described candidates of a text, whether each is personal data, and whether it was rewritten.
+
+    Strict matches are, and so are phone numbers rewritten without their country code. A candidate
+    that has a strict format by itself, but failed because it ran into the next number, is no example
+    of either kind, nor is a spelled-out address.
     """
     found = candidates(text)
     if not found:
@@ -149,8 +167,14 @@ def examples(text: str) -> Iterator[tuple[list[float], bool]]:
     matches, covered = set(strict), _covered(text, strict)
     for start, rank, end in found:
         match = (start, rank, end) in matches
+        if not match and rank == 0 and _SPELLED.search(text, start, end):
+            continue
         if match or 1 in covered[start:end] or (0, rank, end - start) not in strict_spans(text[start:end]):
-            yield describe(text, start, rank, end), match
+            yield describe(text, start, rank, end), match, False
+    for start, rank, end in strict:
+        changed = _without_country(text, start, end) if KINDS[rank] == "phone" else None
+        if changed:
+            yield changed, True, True
 
 
 @dataclass
@@ -174,7 +198,8 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, rate: float = 0.3,
     """Second-order boosting on exact thresholds; every node takes the split of largest gain."""
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     model = BoostedTrees([], float(np.log(share / (1 - share))))
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33))) for column in x.T]
+    cuts = [np.unique(column) for column in x.T]
+    cuts = [c if len(c) <= 33 else np.unique(np.quantile(column, np.linspace(0, 1, 33))) for c, column in zip(cuts, x.T)]
     for _ in range(rounds):
         p = model.predict(x)
         g, h = y - p, p * (1 - p)
@@ -226,7 +251,8 @@ def fit_detector(
 ) -> Detector:
     """Fit on the candidates of about ``rows`` documents, and on ``max_candidates`` at most.
 
-    Strict matches are the positive examples. For each kind the threshold is the lowest one at
+    Strict matches and their rewritten forms are the positive examples. Other candidates that look
+    just like a rewritten one, as the end of a longer phone number does, are left out. For each kind the threshold is the lowest one at
     which the share of strict matches among the fourth of candidates kept aside reaches
     ``precision``; a kind that never does adds nothing.
     """
@@ -236,13 +262,18 @@ def fit_detector(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [e for text in batch.column(0).to_pylist() for e in examples(text)]
-            x = pa.array([[float(v) for v in row] for row, _ in found], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([x, pa.array([y for _, y in found], pa.bool_())], ["x", "y"])
+            x = pa.array([[float(v) for v in row] for row, _, _ in found], pa.list_(pa.float64()))
+            y, rewritten = (pa.array([e[k] for e in found], pa.bool_()) for k in (1, 2))
+            yield pa.RecordBatch.from_arrays([x, y, rewritten], ["x", "y", "rewritten"])
 
     sample = docs.where(F.col("text").isNotNull())
     sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_BUCKETS)) < share).select("text")
-    found = sample.mapInArrow(run, "x array<double>, y boolean")
-    table = found.orderBy(F.xxhash64("x"), "x", "y").limit(max_candidates).toPandas()
+    found = sample.mapInArrow(run, "x array<double>, y boolean, rewritten boolean")
+    found = found.orderBy(F.xxhash64("x"), "x", "y")
+    own = found.where("not rewritten").limit(max_candidates).toPandas()
+    table = pd.concat([own, found.where("rewritten").limit(max_candidates // 4).toPandas()], ignore_index=True)
+    looks = table["x"].map(tuple)
+    table = table[table["y"] | ~looks.isin(set(looks[table["rewritten"]]))]
     if table["y"].nunique() < 2:
         return Detector(None, np.full(len(KINDS), np.inf))
     x, y = np.stack(table["x"].to_list()), table["y"].to_numpy().astype(float)
