@@ -21,6 +21,7 @@ from visitflow.llm import (
     secret_ledger,
     source_mixing,
     toxicity,
+    vector_search,
 )
 from visitflow.llm.documents import count_spans, remainder, span_text
 from visitflow.llm.sentencepiece_codec import SentencePieceCodec, encode_texts
@@ -141,3 +142,11 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = Workspace.for_run(spark, "similar-groups")
     return ngram_join.link_similar(_table(spark, data_dir, "documents"), work, parts).drop("row", "component")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id, searched exactly among all rows."""
+    vectors = _table(spark, data_dir, "embeddings")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = Workspace.for_run(spark, "nearest-vectors")
+    return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0, work, parts)
