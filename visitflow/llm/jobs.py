@@ -1,7 +1,7 @@
 """The text operators applied to whole tables of a data folder, one function for each job.
 
-Every job takes (spark, data_folder), reads ``documents`` (doc_id, text, lang, source, n_chars)
-and returns one row per document.
+Most jobs take (spark, data_folder), read ``documents`` (doc_id, text, lang, source, n_chars) and
+return one row per document.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from visitflow.llm import (
     fingerprints,
     ngram_join,
+    periodic_runs,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -150,3 +151,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = Workspace.for_run(spark, "nearest-vectors")
     return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0, work, parts)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of runs and text."""
+    found = periodic_runs.collapse_runs(docs, ["doc_id"])
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("less")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.less")).alias("period"),
+        F.expr("1000 * longest.length div -longest.less").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -7,6 +7,8 @@ what the pattern ``[^\\x20\\x09-\\x0D]+`` matches.
 
 A range of bytes is hashed from prefix sums of ``value[byte] * ODD ** position`` modulo 2 ** 64:
 the difference of two sums, moved back to position zero, depends on the range's bytes alone.
+Such hashes collide by construction on certain ranges of a thousand bytes and more, so ranges of
+over LONG_RANGE bytes get a BLAKE2 digest instead.
 """
 
 from __future__ import annotations
@@ -14,12 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 1 << 20
+LONG_RANGE = 256
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -69,7 +73,11 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         s = starts[i:j] - base
         out[i:j] = (sums[ends[i:j] - base] - sums[s]) * down[s]
         i = j
-    return mix(out + (ends - starts).astype(np.uint64))
+    out = mix(out + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts > LONG_RANGE).tolist():
+        digest = blake2b(data[starts[k] : ends[k]], digest_size=8).digest()
+        out[k] = int.from_bytes(digest, "little")
+    return out
 
 
 @dataclass
