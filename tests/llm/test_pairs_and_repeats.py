@@ -2,6 +2,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from samples import prose
 
@@ -151,3 +152,11 @@ def test_containment_of_a_part_in_a_much_larger_text():
     assert fingerprints.containment(a, b) == pytest.approx(len(runs[0] & runs[1]) / len(runs[0]), abs=0.05)
     assert len(set(fingerprints.merged(a, b)) ^ set(both)) < 5
     assert (fingerprints.from_text(fingerprints.to_text(a)) == a).all()
+
+
+def test_long_sets_that_just_meet_the_threshold_link():
+    one = np.arange(116_679, dtype=np.uint64)
+    other = np.arange(116_679 - 100_011, 116_680 + 116_679 - 100_011, dtype=np.uint64)
+    assert ngram_join._link_block([one, other], 0) == [(0, 1)]
+    assert ngram_join._link_block([one[1:], other], 0) == [(0, 1)]
+    assert ngram_join._link_block([one[:-1], other], 0) == []

@@ -26,7 +26,10 @@ def deal(fragment: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch
 
 def gather(table: pa.Table, types: dict[str, type]) -> list[np.ndarray]:
     """The columns of one fragment, each as a single array."""
-    return [np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in types.items()]
+    return [
+        np.concatenate([np.zeros(0, t), *[np.frombuffer(v.as_buffer(), t) for v in table.column(c)]])
+        for c, t in types.items()
+    ]
 
 
 def runs(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

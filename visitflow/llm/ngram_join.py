@@ -38,6 +38,7 @@ NEAR_PERCENT = 2 * PERCENT - 100  # two texts that link with each other or a thi
 BLOCK_TEXTS = 1024
 FRAGMENT_COLUMNS = 2048
 MAX_COMMON = 50_000
+MARKS = 1 << 24
 DEALT = "fragment int, set_id binary, value binary"
 _PACKED = {"set_id": np.int64, "value": np.uint32}
 
@@ -71,13 +72,20 @@ def _deal_sets(ids: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.Record
 
 def _count_shared(table: pa.Table, parts: int) -> pa.Table:
     """How many shingles of this fragment each set shares with any other set, packed by set."""
-    set_id, value = gather(table, _PACKED)
-    order = np.lexsort((set_id, value))
-    set_id, value = set_id[order], value[order]
-    new = starts_group(value, set_id)
-    set_id, value = set_id[new], value[new]
-    group, sets = runs(starts_group(value))
-    found, shared = np.unique(set_id[sets[group] > 1], return_counts=True)
+    all_ids, all_values = gather(table, _PACKED)
+    found, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    slices = all_values >> np.uint32(29)  # an eighth of the values at a time takes less memory
+    for k in range(8):
+        here = slices == k
+        set_id, value = all_ids[here], all_values[here]
+        order = np.lexsort((set_id, value))
+        set_id, value = set_id[order], value[order]
+        new = starts_group(value, set_id)
+        set_id, value = set_id[new], value[new]
+        group, sets = runs(starts_group(value))
+        more, times = np.unique(set_id[sets[group] > 1], return_counts=True)
+        found, at = np.unique(np.concatenate((found, more)), return_inverse=True)
+        shared = np.bincount(at, np.concatenate((shared, times)), len(found)).astype(np.int64)
     part = found.view(np.uint64) % np.uint64(parts)
     return pa.Table.from_batches([deal(part, {"set_id": found, "value": shared.astype(np.uint32)})])
 
@@ -129,7 +137,7 @@ def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
 
 def _similar(overlap: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """Whether pairs of sets with these overlaps and sizes have a Jaccard similarity of ``percent``."""
-    return overlap * (100 + percent) >= percent * (left[:, None] + right[None, :])
+    return overlap.astype(np.int64) * (100 + percent) >= percent * (left[:, None] + right[None, :])
 
 
 def _link_block(sets: list[np.ndarray], split: int) -> list[tuple[int, int]]:
@@ -174,23 +182,42 @@ def _forest(linked: np.ndarray, offset: int) -> list[tuple[int, int]]:
     return out
 
 
-def _link_cells(table: pa.Table) -> pa.Table:
-    """Links within each cell of (cell, side, set_id, hashes) rows; side 2 meets side 1 only."""
-    rows = sorted(zip(*(table.column(c).to_pylist() for c in ("cell", "side", "set_id", "hashes"))))
-    a, b, first = [], [], 0
-    for last in range(1, len(rows) + 1):
-        if last < len(rows) and rows[last][0] == rows[first][0]:
-            continue
-        cell = rows[first:last]
-        ids = [r[2] for r in cell]
-        sides = [r[1] for r in cell]
-        split = sides.index(2) if 2 in sides else 0
-        if len(cell) > 1 and (split or sides[0] == 0):
-            for i, j in _link_block([np.frombuffer(r[3], np.uint64) for r in cell], split):
-                a.append(ids[i])
-                b.append(ids[j])
-        first = last
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each cell of sorted (cell, side, set_id, hashes) rows; side 2 meets side 1 only.
+
+    One cell is held at a time.
+    """
+    cell, rows, links = None, [], []
+    for batch in batches:
+        keys = (batch.column(i).to_pylist() for i in range(3))
+        for at, side, set_id, hashes in zip(*keys, batch.column(3)):
+            if at != cell:
+                links += _link_rows(rows)
+                cell, rows = at, []
+            rows.append((side, set_id, np.frombuffer(hashes.as_buffer(), np.uint64)))
+        yield _link_batch(links)
+        links = []
+    yield _link_batch(_link_rows(rows))
+
+
+def _link_rows(rows: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
+    sides = [side for side, *_ in rows]
+    split = sides.index(2) if 2 in sides else 0
+    if len(rows) < 2 or not (split or sides[0] == 0):
+        return []
+    return [(rows[i][1], rows[j][1]) for i, j in _link_block([hashes for *_, hashes in rows], split)]
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links(cells: DataFrame) -> DataFrame:
+    """(a, b): the links that (cell, side, set_id, hashes) rows give, cell by cell."""
+    tasks = 4 * int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = cells.select("cell", "side", "set_id", "hashes").repartition(tasks, "cell")
+    return rows.sortWithinPartitions("cell", "side", "set_id").mapInArrow(_link_cells, "a long, b long")
 
 
 def _face_pivots(table: pa.Table) -> pa.Table:
@@ -265,6 +292,24 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
+def _marked(rows: DataFrame, key: str, marks: DataFrame) -> DataFrame:
+    """``rows`` with ``marked``: false where ``key`` is surely not among the keys (row) of ``marks``.
+
+    MARKS bits stand for all keys, 64 to a row of the broadcast table. Rows that surely have no
+    match need no shuffle; the more keys there are, the more rows pass as possible ones.
+    """
+
+    def word(key: str) -> Column:
+        return F.shiftright(F.pmod(key, F.lit(MARKS)), 6)
+
+    def bit(key: str) -> str:
+        return f"shiftleft(1L, cast(pmod({key}, 64) as int))"
+
+    bits = marks.groupBy(word("row").alias("__word")).agg(F.expr(f"bit_or({bit('row')})").alias("__bits"))
+    rows = rows.withColumn("__word", word(key)).join(F.broadcast(bits), "__word", "left")
+    return rows.withColumn("marked", F.expr(f"coalesce(__bits & {bit(key)}, 0) <> 0")).drop("__word", "__bits")
+
+
 def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     """(row, doc_id, n_shingles, component_id, component) of every document.
 
@@ -304,7 +349,8 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     classes = known.where("set_id <> 0").groupBy("set_id").agg(F.min("row").alias("row"), F.first("size").alias("size"))
     dealt = source.select("text").mapInArrow(deal_texts, DEALT)
     left = classes.join(_with_partners(dealt, parts), F.col("set_id") == F.col("__set")).where(_enough("shared", "size"))
-    texts = source.select("row", "text").join(left.select("row"), "row").select("text")
+    left = work.replace("candidates", left.select("row"))
+    texts = _marked(source.select("row", "text"), "row", left).where("marked").join(left, "row").select("text")
     sets = work.replace("sets", texts.mapInArrow(spell_out, "set_id long, hashes binary"))
 
     dealt = sets.mapInArrow(deal_known, DEALT)
@@ -355,7 +401,7 @@ def _link_groups(sets: DataFrame, work: Workspace) -> DataFrame:
         faced = work.replace(f"faced_{step}", faced.applyInArrow(_face_pivots, kinds))
         links.append(faced.select(F.explode("linked").alias("a"), F.col("set_id").alias("b")))
         visits = _visits(faced, sets, work, step)
-        links.append(visits.groupBy("task").applyInArrow(_link_cells, "a long, b long"))
+        links.append(_links(visits))
         free = faced.where(F.size("linked") == 0).select("set_id")
         free = own.join(free, "set_id").select("set_id", "hashes", "component", F.col("texts").alias("before"))
         step += 1
@@ -363,7 +409,7 @@ def _link_groups(sets: DataFrame, work: Workspace) -> DataFrame:
     left = rest[0]
     for more in rest[1:]:
         left = left.unionByName(more)
-    out = _cells(left, work).groupBy("task").applyInArrow(_link_cells, "a long, b long")
+    out = _links(_cells(left, work))
     for more in links:
         out = out.union(more)
     return out
@@ -379,7 +425,7 @@ def _facing(step: int) -> Column:
 
 
 def _visits(faced: DataFrame, sets: DataFrame, work: Workspace, step: int) -> DataFrame:
-    """(task, cell, side, set_id, hashes): texts near a class of pivots meet the texts linked with it.
+    """(cell, side, set_id, hashes): texts near a class of pivots meet the texts linked with it.
 
     Texts that links already lead between don't meet.
     """
@@ -402,11 +448,11 @@ def _visits(faced: DataFrame, sets: DataFrame, work: Workspace, step: int) -> Da
         return rows.select("set_id", F.lit(side).alias("side"), F.xxhash64("target", "hosts", "guests").alias("cell"))
 
     rows = place(members, 1, "hosts", "guests").union(place(visits, 2, "guests", "hosts"))
-    return rows.join(sets, "set_id").select(F.col("cell").alias("task"), "cell", "side", "set_id", "hashes")
+    return rows.join(sets, "set_id").select("cell", "side", "set_id", "hashes")
 
 
 def _cells(own: DataFrame, work: Workspace) -> DataFrame:
-    """(task, cell, side, set_id, hashes): the blocks of sets to compare.
+    """(cell, side, set_id, hashes): the blocks of sets to compare.
 
     A group of up to BLOCK_TEXTS sets is one cell. A larger one is cut by set size, as partners
     differ by a quarter at most, and by a hash of the set; every two blocks that may hold partners
@@ -442,10 +488,7 @@ def _cells(own: DataFrame, work: Workspace) -> DataFrame:
     downward = F.transform(upto(F.coalesce("blocks_before", F.lit(0))), lambda k: at(b * 2 - 1, F.lit(2), k, block))
     whole = F.array(F.struct(F.xxhash64("component").alias("cell"), F.lit(0).alias("side")))
     cells = F.when(F.col("texts") <= BLOCK_TEXTS, whole).otherwise(F.concat(same, upward, downward))
-    rows = rows.select("set_id", "hashes", "texts", F.explode(cells).alias("at"))
-    parts = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.when(F.col("texts") > BLOCK_TEXTS, F.col("at.cell")).otherwise(F.pmod("at.cell", F.lit(4 * parts)))
-    return rows.select(task.alias("task"), "at.cell", "at.side", "set_id", "hashes")
+    return rows.select("set_id", "hashes", F.explode(cells).alias("at")).select("at.*", "set_id", "hashes")
 
 
 def keep_one_of_each(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
@@ -453,11 +496,17 @@ def keep_one_of_each(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
 
     Documents without words all stay; rows equal in id and text count as one document.
     """
-    linked = link_similar(docs, work, parts)
-    group = F.coalesce("component", "row")
+    linked = work.replace("linked", link_similar(docs, work, parts).withColumn("group", F.coalesce("component", "row")))
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best")
-    kept = linked.groupBy(group.alias("group")).agg(best).select("best.row")
+    groups = linked.groupBy("group").agg(best, F.count("*").alias("rows")).where("rows > 1")
+    groups = work.replace("shared_groups", groups.select("group", F.col("best.row").alias("best")))
+    crowd = linked.join(groups, "group").select("row")
     rows, back = apart(docs.withColumn("__row", _row_key()), "__row")
-    rows = rows.select("__row", *rows.columns[:-1]).repartition(parts, "__row")
-    rows = rows.join(kept.withColumnRenamed("row", "__row"), "__row")
-    return rows.mapInArrow(first_of_each, rows.schema).select(*back[:-1])
+    names = ["__row", *rows.columns[:-1]]
+    rows = _marked(rows, "__row", crowd)
+    alone = rows.where("not marked").select(*names)
+    # A few documents of no group pass as marked, too: they are their own best.
+    kept = linked.join(groups, "group", "left").where("best is null or best = row").select(F.col("row").alias("__row"))
+    rows = rows.where("marked").select(*names).repartition(parts, "__row").join(kept.distinct(), "__row")
+    rows = rows.mapInArrow(first_of_each, rows.schema)
+    return alone.unionByName(rows).select(*back[:-1])
