@@ -39,6 +39,7 @@ BLOCK_TEXTS = 1024
 FRAGMENT_COLUMNS = 2048
 MAX_COMMON = 50_000
 MARKS = 1 << 24
+FRAGMENTS_PER_PART = 4
 DEALT = "fragment int, set_id binary, value binary"
 _PACKED = {"set_id": np.int64, "value": np.uint32}
 
@@ -318,6 +319,7 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     ``component`` names the group without regard to ids (null without shingles).
     """
     source = docs.select("doc_id", _row_key().alias("row"), "text")
+    parts = parts * FRAGMENTS_PER_PART  # a task holds one fragment at a time
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
