@@ -39,9 +39,10 @@ BLOCK_TEXTS = 1024
 FRAGMENT_COLUMNS = 2048
 MAX_COMMON = 50_000
 MARKS = 1 << 24
-FRAGMENTS_PER_PART = 4
-DEALT = "fragment int, set_id binary, value binary"
-_PACKED = {"set_id": np.int64, "value": np.uint32}
+DEALT = "fragment int, set_id binary, times binary, value binary"
+_DEALT = {"set_id": np.int64, "times": np.uint32, "value": np.uint32}
+COUNTED = "fragment int, set_id binary, value binary"
+_COUNTED = {"set_id": np.int64, "value": np.uint32}
 
 
 def set_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -63,43 +64,60 @@ def _places(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(32)) % np.uint64(parts), hashes.astype(np.uint32)
 
 
+def _deal_hashes(ids: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """One row for each fragment: the sets with values there, how many each has, and the values."""
+    hashes = np.concatenate([np.zeros(0, np.uint64), *sets])
+    fragment, value = _places(hashes, parts)
+    order = np.argsort(fragment.astype(np.uint16), kind="stable")
+    owner, sorted_fragment = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order], fragment[order]
+    first = np.flatnonzero(starts_group(sorted_fragment, owner))
+    times = np.diff(np.append(first, len(owner))).astype(np.uint32)
+    heads = deal(sorted_fragment[first], {"set_id": ids[owner[first]], "times": times})
+    values = deal(fragment, {"value": value})
+    return pa.RecordBatch.from_arrays([*heads.columns, values.column(1)], names=["fragment", *_DEALT])
+
+
 def _deal_sets(ids: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.RecordBatch:
     _, one = np.unique(ids, return_index=True)
     one = one[ids[one] != 0]
-    hashes = np.concatenate([sets[k] for k in one]) if len(one) else np.zeros(0, np.uint64)
-    fragment, value = _places(hashes, parts)
-    return deal(fragment, {"set_id": np.repeat(ids[one], [len(sets[k]) for k in one]), "value": value})
+    return _deal_hashes(ids[one], [sets[k] for k in one], parts)
+
+
+def _gather_sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(set_id, value) of every value in a fragment."""
+    set_id, times, value = gather(table, _DEALT)
+    return np.repeat(set_id, times), value
 
 
 def _count_shared(table: pa.Table, parts: int) -> pa.Table:
     """How many shingles of this fragment each set shares with any other set, packed by set."""
-    all_ids, all_values = gather(table, _PACKED)
+    ids, times, values = gather(table, _DEALT)
+    owner = np.repeat(np.arange(len(ids), dtype=np.int32), times)
     found, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    slices = all_values >> np.uint32(29)  # an eighth of the values at a time takes less memory
-    for k in range(8):
-        here = slices == k
-        set_id, value = all_ids[here], all_values[here]
+    for k in range(8):  # an eighth of the values at a time takes less memory
+        here = (values >> np.uint32(29)) == k
+        set_id, value = ids[owner[here]], values[here]
         order = np.lexsort((set_id, value))
         set_id, value = set_id[order], value[order]
         new = starts_group(value, set_id)
         set_id, value = set_id[new], value[new]
         group, sets = runs(starts_group(value))
-        more, times = np.unique(set_id[sets[group] > 1], return_counts=True)
+        more, count = np.unique(set_id[sets[group] > 1], return_counts=True)
         found, at = np.unique(np.concatenate((found, more)), return_inverse=True)
-        shared = np.bincount(at, np.concatenate((shared, times)), len(found)).astype(np.int64)
+        shared = np.bincount(at, np.concatenate((shared, count)), len(found)).astype(np.int64)
     part = found.view(np.uint64) % np.uint64(parts)
     return pa.Table.from_batches([deal(part, {"set_id": found, "value": shared.astype(np.uint32)})])
 
 
 def _sum_shared(table: pa.Table) -> pa.Table:
-    set_id, shared = gather(table, _PACKED)
+    set_id, shared = gather(table, _COUNTED)
     found, at = np.unique(set_id, return_inverse=True)
     return pa.table({"set_id": found, "shared": np.bincount(at, shared).astype(np.int64)})
 
 
 def _common(table: pa.Table, at_least: int) -> pa.Table:
     """Shingles of this fragment that occur in ``at_least`` sets."""
-    set_id, value = gather(table, _PACKED)
+    set_id, value = _gather_sets(table)
     found, sets = np.unique(value, return_counts=True)
     often = sets >= at_least
     place = (table.column("fragment")[0].as_py() << 32) + found[often].astype(np.int64)
@@ -108,7 +126,7 @@ def _common(table: pa.Table, at_least: int) -> pa.Table:
 
 def _with_partners(dealt: DataFrame, parts: int) -> DataFrame:
     """(__set, shared): the shingles that each set shares with others, summed over all fragments."""
-    partial = dealt.groupBy("fragment").applyInArrow(lambda t: _count_shared(t, parts), DEALT)
+    partial = dealt.groupBy("fragment").applyInArrow(lambda t: _count_shared(t, parts), COUNTED)
     total = partial.groupBy("fragment").applyInArrow(_sum_shared, "set_id long, shared long")
     return total.withColumnRenamed("set_id", "__set")
 
@@ -270,16 +288,14 @@ def _rarest(common: np.ndarray, times: np.ndarray, parts: int) -> Callable:
                     sets = np.where(common[at] == place, times[at], 0)
                 need = -(-PERCENT * len(own) // 100)
                 chosen.append(own[np.lexsort((own, sets))][: len(own) - need + 1])
-            hashes = np.concatenate(chosen) if chosen else np.zeros(0, np.uint64)
-            fragment, value = _places(hashes, parts)
-            yield deal(fragment, {"set_id": np.repeat(ids, [len(c) for c in chosen]), "value": value})
+            yield _deal_hashes(ids, chosen, parts)
 
     return run
 
 
 def _meet(table: pa.Table) -> pa.Table:
     """Ties every set to the smallest one with which it shares a value of this fragment."""
-    set_id, value = gather(table, _PACKED)
+    set_id, value = _gather_sets(table)
     order = np.lexsort((set_id, value))
     set_id, value = set_id[order], value[order]
     first = starts_group(value)
@@ -319,7 +335,6 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     ``component`` names the group without regard to ids (null without shingles).
     """
     source = docs.select("doc_id", _row_key().alias("row"), "text")
-    parts = parts * FRAGMENTS_PER_PART  # a task holds one fragment at a time
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
