@@ -14,6 +14,7 @@ from visitflow.functions import (
     week_start,
 )
 from visitflow.functions.parsing import number_failed
+from visitflow.functions.times import format_time
 
 UTC = dt.timezone.utc
 
@@ -103,3 +104,21 @@ def test_week_start_is_monday(spark):
     assert [r[0] for r in df.select(week_start("d")).collect()] == [
         dt.date(2026, 6, 29), dt.date(2026, 7, 6), dt.date(2026, 7, 6)
     ]
+
+
+def test_formatted_times_are_utc_where_clocks_change(spark):
+    """09:30 UTC on this day falls into the hour that Los Angeles has twice."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        texts = [(f"{t}.987654+00:00",) for t in ("2026-11-01T09:30:00", "2026-03-08T10:15:09", "1969-12-31T23:59:59")]
+        rows = spark.createDataFrame([*texts, (None,)], "t string")
+        got = rows.select(format_time("t"), format_time(F.col("t").cast("timestamp"), "dd/MM/yyyy HH:mm")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [
+        ("2026-11-01 09:30:00", "01/11/2026 09:30"),
+        ("2026-03-08 10:15:09", "08/03/2026 10:15"),
+        ("1969-12-31 23:59:59", "31/12/1969 23:59"),
+        (None, None),
+    ]

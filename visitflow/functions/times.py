@@ -75,5 +75,6 @@ def format_time(ts: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Colum
     Parts that the pattern leaves out are dropped. The session's time zone plays no part for
     timestamps, nor for texts that name their zone.
     """
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp").cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    micros = F.unix_micros(_col(ts).cast("timestamp")).cast("decimal(18,0)")
+    since = F.make_dt_interval(secs=(micros / 1_000_000).cast("decimal(18,6)"))
+    return F.date_format(F.lit("1970-01-01").cast("timestamp_ntz") + since, pattern)

@@ -250,8 +250,13 @@ def weekly_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_retention(Sources(spark, data_dir).sessions(visit_schema()))
 
 
-def time_to_cart(sessions: DataFrame) -> DataFrame:
-    """Per (visitor, SKU): first interaction, first cart at or after it, and the seconds between."""
+def first_interest(sessions: DataFrame, before: int | None = None, no_time: int | None = None) -> DataFrame:
+    """(fullVisitorId, item_sku, first_us, cart_us) of every visitor and SKU with an interaction.
+
+    ``first_us`` is the time of the first interaction, ``cart_us`` that of the first cart at or
+    after it (null without one), in microseconds. Only hits ``before`` that epoch second count, if
+    given. ``no_time`` stands for a null hit time; without it such hits are left out.
+    """
     hit_rows = unique_visits(
         sessions,
         {
@@ -262,12 +267,15 @@ def time_to_cart(sessions: DataFrame) -> DataFrame:
             )
         },
     ).select("fullVisitorId", "visitStartTime", F.explode("h").alias("h"))
+    hit_time = F.coalesce("h.time", F.lit(no_time).cast("long"))
     products = hit_rows.select(
         "fullVisitorId",
-        (F.col("visitStartTime") * 1_000_000 + F.col("h.time") * 1000).alias("t_us"),
+        (F.col("visitStartTime") * 1_000_000 + hit_time * 1000).alias("t_us"),
         (F.col("h.eventInfo.eventAction") == CART_ACTION).alias("is_cart"),
         F.explode("h.product.productSKU").alias("item_sku"),
     ).where(F.col("item_sku").isNotNull() & F.col("t_us").isNotNull())
+    if before is not None:
+        products = products.where(F.col("t_us") < before * 1_000_000)
     # A cart is at or after the first interaction exactly when some interaction comes at or
     # before it. A running maximum of "is an interaction" along each (visitor, SKU) timeline,
     # interactions ordered before carts at equal times, marks those carts; one grouped pass
@@ -289,7 +297,12 @@ def time_to_cart(sessions: DataFrame) -> DataFrame:
         F.min(F.when(F.col("kind") == 0, F.col("t_us"))).alias("first_us"),
         F.min(F.when((F.col("kind") == 1) & (F.col("seen") == 1), F.col("t_us"))).alias("cart_us"),
     )
-    return per_pair.where(F.col("first_us").isNotNull() & F.col("cart_us").isNotNull()).select(
+    return per_pair.where("first_us is not null")
+
+
+def time_to_cart(sessions: DataFrame) -> DataFrame:
+    """Per (visitor, SKU): first interaction, first cart at or after it, and the seconds between."""
+    return first_interest(sessions).where("cart_us is not null").select(
         F.col("fullVisitorId").alias("user_id"),
         "item_sku",
         F.timestamp_micros("first_us").alias("first_interaction"),
@@ -298,8 +311,8 @@ def time_to_cart(sessions: DataFrame) -> DataFrame:
     )
 
 
+INTEREST_VISITS = visit_schema({"hits": {"time": None, "eventInfo": ["eventAction"], "product": ["productSKU"]}})
+
+
 def time_to_cart_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = Sources(spark, data_dir).sessions(
-        visit_schema({"hits": {"time": None, "eventInfo": ["eventAction"], "product": ["productSKU"]}})
-    )
-    return time_to_cart(sessions)
+    return time_to_cart(Sources(spark, data_dir).sessions(INTEREST_VISITS))
