@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.components import connected_components
-from visitflow.llm.documents import apart, first_of_each
+from visitflow.llm.documents import apart
 from visitflow.llm.fragments import deal, gather, runs, starts_group
 from visitflow.llm.textbytes import BLOCK_BYTES, Texts, mix, pieces, shingles
 from visitflow.sources.workspace import Workspace
@@ -525,5 +525,5 @@ def keep_one_of_each(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     # A few documents of no group pass as marked, too: they are their own best.
     kept = linked.join(groups, "group", "left").where("best is null or best = row").select(F.col("row").alias("__row"))
     rows = rows.where("marked").select(*names).repartition(parts, "__row").join(kept.distinct(), "__row")
-    rows = rows.mapInArrow(first_of_each, rows.schema)
+    rows = rows.dropDuplicates(["__row"])
     return alone.unionByName(rows).select(*back[:-1])
