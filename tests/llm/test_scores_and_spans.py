@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 import sentencepiece
@@ -166,3 +167,14 @@ def test_codec_agrees_with_the_library(spark, odd_docs):
 def test_word_pattern_counts_like_spark(odd_docs):
     for r in odd_docs.select("text", source_mixing.word_count().alias("n")).collect():
         assert r.n == len(re.findall(source_mixing.WORD, r.text or ""))
+
+
+def test_web_tokens_are_found_in_linear_time():
+    """The token is made up, and so is the text that only looks like many of them."""
+    scanner = secret_ledger.Scanner()
+    token = "eyJhbGciOiJ9.eyJzdWIiOiIx.c2lnbmF0dXJl"
+    (found,) = scanner.scan(f"Bearer {token} end", ["jwt@2"])
+    assert (found["start"], found["end"]) == (7, 7 + len(token))
+    start = time.process_time()
+    assert scanner.scan("eyJ" * 200_000, ["jwt@2"]) == []
+    assert time.process_time() - start < 5

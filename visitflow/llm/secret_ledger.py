@@ -55,7 +55,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", hint="AKIA"),
     Rule("hex", r"[0-9a-f]{24,}", hint="[0-9]|[a-f]{24}"),
     Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hint="-----BEGIN"),
-    Rule("jwt", r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", re.ASCII, "eyJ"),
+    # A web token starts a word: trying every "eyJ" inside one would take quadratic time.
+    Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", re.ASCII, "eyJ", version=2),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}", hint="gh[pousr]_|xox"),
 )
 
