@@ -7,6 +7,9 @@ lost executor never repeats more than one step.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,30 +18,54 @@ from visitflow.llm.jobs import load_codec
 from visitflow.llm.sentencepiece_codec import encode_texts
 from visitflow.sources.workspace import Workspace
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with rows handed to Python a few megabytes at a time.
+
+    Spark counts rows only, and ten thousand long texts at once can fill an executor. The setting
+    stays in the session, as results are computed later; one that the session already has is kept.
+    """
+
+    @functools.wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES, None) is None:
+            spark.conf.set(BATCH_BYTES, "4m")
+        return stage(spark, docs, data_dir)
+
+    return bounded
+
 
+@in_small_batches
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the learned quality rules reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return quality_rules.keep_good(docs, quality_rules.fit_rules(docs, labels))
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return ngram_join.keep_one_of_each(docs, Workspace.for_run(spark, "near-copies"), parts)
 
 
+@in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts."""
     clean = secret_ledger.redact_secrets(docs, Workspace.for_run(spark, "secrets"))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
     return source_mixing.mix_documents(docs, Workspace.for_run(spark, "source-mix"))
 
 
+@in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document."""
     return encode_texts(docs, load_codec(), ["doc_id", "lang", "source"], decoded=False)
