@@ -269,7 +269,7 @@ def load_by_day(events: DataFrame, workspace: Workspace, target: str) -> DataFra
         .parquet(workspace.path(target))
     )
     produced = staged.select("load_date").distinct()
-    loaded = workspace.read(target)
+    loaded = workspace.read(target, staged.schema)
     return loaded.join(produced, on="load_date", how="left_semi").select(*staged.columns)
 
 

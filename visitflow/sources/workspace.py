@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,8 +53,10 @@ class Workspace:
         except AnalysisException:
             return False
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table by name. One divided into folders holds no file while it is empty, so give its ``schema``."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Rebuild a table from ``df``; a rerun with the same input leaves the same rows.
@@ -64,7 +67,10 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        if not partition_by:
+            return self.read(name)
+        fields = sorted(df.schema.fields, key=lambda f: f.name in partition_by)
+        return self.read(name, StructType(fields))
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))

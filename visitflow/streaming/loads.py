@@ -200,8 +200,8 @@ def cart_revenue_stream(spark: SparkSession, data_dir: str, workspace: Workspace
     """The orders table kept current from the streamed export."""
     ws = workspace or Workspace.for_run(spark, "cart_revenue_stream")
     finish(start_cart_revenue(spark, Sources(spark, data_dir).path("transactions"), ws))
-    day = F.col("order_date").cast("date").alias("order_date")
-    return ws.read("orders").select(day, "order_id", "user_id", "revenue_sum")
+    orders = ws.read("orders", "order_id bigint, user_id string, revenue_sum bigint, order_date date")
+    return orders.select("order_date", "order_id", "user_id", "revenue_sum")
 
 
 # ---------------------------------------------------------------- hourly interactions
@@ -272,7 +272,8 @@ def hourly_interactions_stream(spark: SparkSession, data_dir: str, workspace: Wo
     """Hourly interaction counts per SKU from the streamed visits."""
     ws = workspace or Workspace.for_run(spark, "hourly_interactions_stream")
     finish(start_hourly_interactions(spark, Sources(spark, data_dir).path("ga_sessions"), ws))
-    return ws.read("hourly_interactions").drop("day")
+    schema = "window_start timestamp, item_sku string, interactions bigint, visitors bigint, day date"
+    return ws.read("hourly_interactions", schema).drop("day")
 
 
 # ---------------------------------------------------------------- order events

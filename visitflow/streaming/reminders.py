@@ -27,6 +27,7 @@ REMINDER_SCHEMA = schemas.narrow(
     },
 )
 TABLE = "cart_reminders"
+TABLE_SCHEMA = "user_id string, visit_id bigint, cart_time timestamp, items bigint, withdrawn boolean, day bigint"
 
 
 def _hits(batch: DataFrame, wanted) -> DataFrame:
@@ -137,7 +138,7 @@ def start_cart_reminders(
 
 def due_reminders(ws: Workspace) -> DataFrame:
     """Reminders that no order has withdrawn."""
-    return ws.read(TABLE).where(~F.col("withdrawn")).select("user_id", "visit_id", "cart_time", "items")
+    return ws.read(TABLE, TABLE_SCHEMA).where(~F.col("withdrawn")).select("user_id", "visit_id", "cart_time", "items")
 
 
 def cart_reminders_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
