@@ -178,3 +178,9 @@ def test_web_tokens_are_found_in_linear_time():
     start = time.process_time()
     assert scanner.scan("eyJ" * 200_000, ["jwt@2"]) == []
     assert time.process_time() - start < 5
+
+
+def test_numbers_in_many_groups_are_proposed_whole():
+    card = "41 11 11 11 11 11 11 11"  # made up for the test
+    assert (5, 2, 5 + len(card)) in personal_data.candidates(f"card {card}, thanks")
+    assert all(sum(map(str.isdigit, ("1 " * 500)[a:b])) <= 19 for a, _, b in personal_data.candidates("1 " * 500))

@@ -41,7 +41,7 @@ _WIDE_EMAIL = re.compile(
 _WIDE_NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[\x20().-]{0,3}[0-9])+")
 _COUNTRY = re.compile(r"\+[0-9]{1,3}(?:[\x20.-]+|(?=\())")
 _NUMBER_PART = re.compile(r"[^\x20]+")
-MAX_PARTS = 6
+MAX_DIGITS = 19
 FEATURES = 16
 
 
@@ -86,12 +86,15 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
         for m in _WIDE_NUMBER.finditer(text):
             parts = [(m.start() + p.start(), m.start() + p.end()) for p in _NUMBER_PART.finditer(m[0])]
             for i, (start, _) in enumerate(parts):
-                for _, end in parts[i : i + MAX_PARTS]:
+                # Between two parts with digits stands one without at most.
+                for _, end in parts[i : i + 2 * MAX_DIGITS]:
                     piece = text[start:end]
                     n = sum(c.isdigit() for c in piece)
+                    if n > MAX_DIGITS:
+                        break
                     if piece.count(".") == 3 and n <= 12:
                         found.add((start, 1, end))
-                    if 12 <= n <= 19:
+                    if n >= 12:
                         found.add((start, 2, end))
                     if 7 <= n <= 15:
                         found.add((start, 3, end))
