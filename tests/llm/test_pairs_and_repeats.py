@@ -75,6 +75,25 @@ def test_near_copies_are_not_compared_pair_by_pair(spark, work, monkeypatch):
     assert sum(compared) < 2 * len(texts)
 
 
+def test_texts_with_common_passages_do_not_meet(spark, work, monkeypatch):
+    passages = [" ".join(f"p{i}w{k}" for k in range(175)) for i in range(200)]
+    texts = []
+    for i in range(200):  # two copies of a text that shares a passage with the text before and after
+        own = " ".join(f"t{i}w{k}" for k in range(350))
+        texts += [f"{own} {passages[i]} {passages[(i + 1) % 200]} {end}" for end in ("one", "two")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    largest = []
+
+    def spied(sets, work, run=ngram_join._link_groups):
+        largest.append(sets.groupBy("component").count().agg({"count": "max"}).first()[0])
+        return run(sets, work)
+
+    monkeypatch.setattr(ngram_join, "_link_groups", spied)
+    got = {r.doc_id: r.component_id for r in ngram_join.link_similar(docs, work, 4).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+    assert largest == [2]
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs, work):
     clashing = odd_docs.withColumnRenamed("lang", "row").withColumnRenamed("source", "set_id")
     kept = ngram_join.keep_one_of_each(clashing, work, 4)

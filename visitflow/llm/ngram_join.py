@@ -8,7 +8,8 @@ occur in another text; summing each fragment's shared shingles settles most of a
 without looking at pairs. The test is repeated among the texts that are left.
 
 Then for pairs. Texts left over meet if they share one of their rarest shingles, as partners must.
-The texts of a small group are compared in one block: fragment by fragment, a matrix product counts
+Each fragment counts its shingles and tells the sets how rare they are: were the order of rare ones
+left to chance, ever more unrelated texts would meet as the corpus grows. The texts of a small group are compared in one block: fragment by fragment, a matrix product counts
 the overlaps of all its pairs. Pairs never become rows; a block hands on only enough links to keep
 its connected texts together. Texts with equal sets are one class from the start.
 
@@ -20,7 +21,7 @@ group with new pivots. Only where most texts link with no pivot are all pairs co
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,10 @@ PERCENT = 75
 NEAR_PERCENT = 2 * PERCENT - 100  # two texts that link with each other or a third are this similar
 BLOCK_TEXTS = 1024
 FRAGMENT_COLUMNS = 2048
-MAX_COMMON = 50_000
 MARKS = 1 << 24
 DEALT = "fragment int, set_id binary, times binary, value binary"
 _DEALT = {"set_id": np.int64, "times": np.uint32, "value": np.uint32}
+RANKED = f"{DEALT}, rank binary, source int"
 COUNTED = "fragment int, set_id binary, value binary"
 _COUNTED = {"set_id": np.int64, "value": np.uint32}
 
@@ -64,23 +65,27 @@ def _places(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(32)) % np.uint64(parts), hashes.astype(np.uint32)
 
 
-def _deal_hashes(ids: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row for each fragment: the sets with values there, how many each has, and the values."""
-    hashes = np.concatenate([np.zeros(0, np.uint64), *sets])
-    fragment, value = _places(hashes, parts)
-    order = np.argsort(fragment.astype(np.uint16), kind="stable")
-    owner, sorted_fragment = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order], fragment[order]
-    first = np.flatnonzero(starts_group(sorted_fragment, owner))
-    times = np.diff(np.append(first, len(owner))).astype(np.uint32)
-    heads = deal(sorted_fragment[first], {"set_id": ids[owner[first]], "times": times})
-    values = deal(fragment, {"value": value})
-    return pa.RecordBatch.from_arrays([*heads.columns, values.column(1)], names=["fragment", *_DEALT])
+def _pack(part: np.ndarray, set_id: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each part: the sets with values there, how many each has, and the values' columns.
+
+    A set's values must follow each other.
+    """
+    order = np.argsort(part.astype(np.uint16), kind="stable")
+    part, set_id = part[order], set_id[order]
+    first = np.flatnonzero(starts_group(part, set_id))
+    times = np.diff(np.append(first, len(part))).astype(np.uint32)
+    heads = deal(part[first], {"set_id": set_id[first], "times": times})
+    values = deal(part, {name: column[order] for name, column in columns.items()})
+    names = ["fragment", "set_id", "times", *columns]
+    return pa.RecordBatch.from_arrays([*heads.columns, *values.columns[1:]], names=names)
 
 
 def _deal_sets(ids: np.ndarray, sets: list[np.ndarray], parts: int) -> pa.RecordBatch:
     _, one = np.unique(ids, return_index=True)
     one = one[ids[one] != 0]
-    return _deal_hashes(ids[one], [sets[k] for k in one], parts)
+    chosen = [sets[k] for k in one]
+    fragment, value = _places(np.concatenate([np.zeros(0, np.uint64), *chosen]), parts)
+    return _pack(fragment, np.repeat(ids[one], [len(s) for s in chosen]), {"value": value})
 
 
 def _gather_sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -115,13 +120,43 @@ def _sum_shared(table: pa.Table) -> pa.Table:
     return pa.table({"set_id": found, "shared": np.bincount(at, shared).astype(np.int64)})
 
 
-def _common(table: pa.Table, at_least: int) -> pa.Table:
-    """Shingles of this fragment that occur in ``at_least`` sets."""
+def _rank_values(table: pa.Table, parts: int) -> pa.Table:
+    """The values of this fragment with their ranks, packed by set: 0 if no other set has the value.
+
+    Ranks grow with the logarithm of the number of sets, so that one byte holds any number.
+    """
+    set_id, value = _gather_sets(table)
+    order = np.lexsort((set_id, value))
+    new = starts_group(value[order], set_id[order])
+    set_id, value = set_id[order][new], value[order][new]
+    group, sets = runs(starts_group(value))
+    rank = np.rint(8 * np.log2(sets)).astype(np.uint8)[group]
+    order = np.argsort(set_id, kind="stable")
+    set_id = set_id[order]
+    part = set_id.view(np.uint64) % np.uint64(parts)
+    packed = pa.Table.from_batches([_pack(part, set_id, {"value": value[order], "rank": rank[order]})])
+    source = pa.repeat(table.column("fragment")[0], len(packed))
+    return packed.append_column("source", source)
+
+
+def _rarest(table: pa.Table) -> pa.Table:
+    """The rarest values of each set that may have a partner, back in their fragments.
+
+    Partners share one of them: a set has at most ``spare`` values that its partner lacks. That is one
+    more than the similarity allows, as a few shingles of a long text may have the same value.
+    """
     set_id, value = _gather_sets(table)
-    found, sets = np.unique(value, return_counts=True)
-    often = sets >= at_least
-    place = (table.column("fragment")[0].as_py() << 32) + found[often].astype(np.int64)
-    return pa.table({"place": place, "sets": sets[often]})
+    (rank,) = gather(table, {"rank": np.uint8})
+    lengths = [len(r.as_buffer()) for r in table.column("rank")]
+    source = np.repeat(table.column("source").to_numpy(), lengths)
+    order = np.lexsort((value, source, rank, set_id))
+    set_id, value, rank, source = set_id[order], value[order], rank[order], source[order]
+    group, size = runs(starts_group(set_id))
+    place = np.arange(len(group)) - (np.cumsum(size) - size)[group]
+    spare = size * (100 - PERCENT) // 100 + 1
+    alone = np.bincount(group, rank == 0, len(size))
+    keep = (rank > 0) & (place <= spare[group]) & (alone <= spare)[group]
+    return pa.Table.from_batches([_pack(source[keep], set_id[keep], {"value": value[keep]})])
 
 
 def _with_partners(dealt: DataFrame, parts: int) -> DataFrame:
@@ -272,27 +307,6 @@ def _face_pivots(table: pa.Table) -> pa.Table:
     return pa.table({"set_id": ids[n:], "component": group, "linked": lists(linked), "near": lists(near)})
 
 
-def _rarest(common: np.ndarray, times: np.ndarray, parts: int) -> Callable:
-    """Rows that tie each set to its rarest shingles: enough of them that partners share one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen, ids = [], batch.column(0).to_numpy()
-            for hashes in batch.column(1):
-                own = np.frombuffer(hashes.as_buffer(), np.uint64)
-                fragment, value = _places(own, parts)
-                place = (fragment.astype(np.int64) << 32) + value.astype(np.int64)
-                sets = np.zeros(len(own), dtype=np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, place), len(common) - 1)
-                    sets = np.where(common[at] == place, times[at], 0)
-                need = -(-PERCENT * len(own) // 100)
-                chosen.append(own[np.lexsort((own, sets))][: len(own) - need + 1])
-            yield _deal_hashes(ids, chosen, parts)
-
-    return run
-
-
 def _meet(table: pa.Table) -> pa.Table:
     """Ties every set to the smallest one with which it shares a value of this fragment."""
     set_id, value = _gather_sets(table)
@@ -370,20 +384,12 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     texts = _marked(source.select("row", "text"), "row", left).where("marked").join(left, "row").select("text")
     sets = work.replace("sets", texts.mapInArrow(spell_out, "set_id long, hashes binary"))
 
-    dealt = sets.mapInArrow(deal_known, DEALT)
-    left = sets.join(_with_partners(dealt, parts), F.col("set_id") == F.col("__set"))
-    left = left.withColumn("size", F.octet_length("hashes") / 8).where(_enough("shared", "size"))
-    left = work.replace("partners", left.dropDuplicates(["set_id"]).select("set_id", "hashes"))
-
-    total = left.agg(F.sum(F.octet_length("hashes") / 8)).first()[0] or 0
-    at_least = max(3, int(total / MAX_COMMON))  # so at most MAX_COMMON shingles are common
-    common = left.mapInArrow(deal_known, DEALT).groupBy("fragment")
-    common = common.applyInArrow(lambda t: _common(t, at_least), "place long, sets long").toPandas().sort_values("place")
-    rarest = _rarest(common["place"].to_numpy(np.int64), common["sets"].to_numpy(np.int64), parts)
-    met = left.mapInArrow(rarest, DEALT).groupBy("fragment").applyInArrow(_meet, "a long, b long")
-    groups = connected_components(met, work, "groups")
+    ranked = sets.mapInArrow(deal_known, DEALT).groupBy("fragment").applyInArrow(lambda t: _rank_values(t, parts), RANKED)
+    rarest = ranked.groupBy("fragment").applyInArrow(_rarest, DEALT)
+    met = rarest.groupBy("fragment").applyInArrow(_meet, "a long, b long")
+    groups = connected_components(met, work, "groups").withColumnRenamed("node", "set_id")
 
-    links = _link_groups(left.join(groups.withColumnRenamed("node", "set_id"), "set_id"), work)
+    links = _link_groups(sets.join(groups, "set_id").dropDuplicates(["set_id"]), work)
     linked = connected_components(links, work, "links").withColumnRenamed("node", "set_id")
     least = known.where("set_id <> 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     least = least.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -402,16 +408,21 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
 def _link_groups(sets: DataFrame, work: Workspace) -> DataFrame:
     """(a, b): enough links to connect all linked sets of each group (``component``)."""
     sets = work.replace("grouped", sets.select("set_id", "hashes", "component", F.lit(None).cast("long").alias("before")))
-    links, rest, step = [], [], 0
+    links, step = [], 0
     while True:
         size = sets.groupBy("component").agg(F.count("*").alias("texts"), F.first("before").alias("before"))
         halved = F.coalesce("before", 2 * F.col("texts")) >= 2 * F.col("texts")
-        large = work.replace(f"large_{step}", size.where((F.col("texts") > BLOCK_TEXTS) & halved).drop("before"))
+        size = size.where(F.col("texts") > BLOCK_TEXTS).select("component", "texts", halved.alias("halved"))
+        large = work.replace(f"large_{step}", size)
         own = sets.drop("before").join(F.broadcast(large), "component", "left")  # a row for a thousand texts at most
-        rest.append(own.where("texts is null").select("set_id", "hashes", "component"))
-        if large.isEmpty():
+        small = own.where("texts is null")
+        links.append(_links(small.select(F.col("component").alias("cell"), F.lit(0).alias("side"), "set_id", "hashes")))
+        if not large.where("not halved").isEmpty():
+            rest = work.replace(f"rest_{step}", own.where("not halved").select("set_id", "hashes", "component"))
+            links.append(_links(_cells(rest)))
+        if large.where("halved").isEmpty():
             break
-        own = own.where("texts is not null")
+        own = own.where("halved")
         faced = own.select("component", "texts", "set_id", "hashes", F.explode(_facing(step)).alias("at"))
         faced = faced.select("component", "at.block", "at.side", "set_id", "hashes").groupBy("component", "block")
         kinds = "set_id long, component long, linked array<long>, near array<long>"
@@ -423,11 +434,8 @@ def _link_groups(sets: DataFrame, work: Workspace) -> DataFrame:
         free = own.join(free, "set_id").select("set_id", "hashes", "component", F.col("texts").alias("before"))
         step += 1
         sets = work.replace(f"free_{step}", free)
-    left = rest[0]
-    for more in rest[1:]:
-        left = left.unionByName(more)
-    out = _links(_cells(left, work))
-    for more in links:
+    out = links[0]
+    for more in links[1:]:
         out = out.union(more)
     return out
 
@@ -468,24 +476,21 @@ def _visits(faced: DataFrame, sets: DataFrame, work: Workspace, step: int) -> Da
     return rows.join(sets, "set_id").select("cell", "side", "set_id", "hashes")
 
 
-def _cells(own: DataFrame, work: Workspace) -> DataFrame:
-    """(cell, side, set_id, hashes): the blocks of sets to compare.
+def _cells(own: DataFrame) -> DataFrame:
+    """(cell, side, set_id, hashes): the blocks of large groups' sets to compare.
 
-    A group of up to BLOCK_TEXTS sets is one cell. A larger one is cut by set size, as partners
-    differ by a quarter at most, and by a hash of the set; every two blocks that may hold partners
-    share a cell.
+    Groups are cut by set size, as partners differ by a quarter at most, and by a hash of the set;
+    every two blocks that may hold partners share a cell.
     """
     band = F.floor(F.log(F.octet_length("hashes") / 8) / F.log(F.lit(100 / PERCENT)) + 1e-9)
-    own = work.replace("banded", own.withColumn("band", band))
-    size = own.groupBy("component").count().withColumnRenamed("count", "texts")
-    size = size.where(F.col("texts") > 1)
+    own = own.withColumn("band", band)
     bands = own.groupBy("component", "band").count()
     blocks = F.ceil(F.col("count") / BLOCK_TEXTS)
     bands = bands.select("component", "band", blocks.alias("blocks"))
     after = bands.select("component", (F.col("band") - 1).alias("band"), F.col("blocks").alias("blocks_after"))
     before = bands.select("component", (F.col("band") + 1).alias("band"), F.col("blocks").alias("blocks_before"))
-    plan = bands.join(size, "component").join(after, ["component", "band"], "left").join(before, ["component", "band"], "left")
-    rows = own.join(plan, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    plan = bands.join(after, ["component", "band"], "left").join(before, ["component", "band"], "left")
+    rows = own.join(F.broadcast(plan), ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
 
     def cell(band: Column, one: Column, other: Column) -> Column:
         return F.xxhash64("component", band, one, other)
@@ -503,8 +508,7 @@ def _cells(own: DataFrame, work: Workspace) -> DataFrame:
     )
     upward = F.transform(upto(F.coalesce("blocks_after", F.lit(0))), lambda k: at(b * 2 + 1, F.lit(1), block, k))
     downward = F.transform(upto(F.coalesce("blocks_before", F.lit(0))), lambda k: at(b * 2 - 1, F.lit(2), k, block))
-    whole = F.array(F.struct(F.xxhash64("component").alias("cell"), F.lit(0).alias("side")))
-    cells = F.when(F.col("texts") <= BLOCK_TEXTS, whole).otherwise(F.concat(same, upward, downward))
+    cells = F.concat(same, upward, downward)
     return rows.select("set_id", "hashes", F.explode(cells).alias("at")).select("at.*", "set_id", "hashes")
 
 
