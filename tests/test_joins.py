@@ -1,6 +1,6 @@
 import pytest
 
-from visitflow.operators.joins import check_inputs, duplicated_rows, full_join, project
+from visitflow.operators.joins import check_inputs, duplicated_rows, full_join, project, repeated_join_rows
 
 
 def test_null_safe_keys(spark):
@@ -41,3 +41,11 @@ def test_duplicates_count_null_rows(spark):
     df = spark.createDataFrame([(None, "v"), (None, "v"), (None, "v"), (1, "w")], "a long, b string")
     assert duplicated_rows(df) == 2
     assert duplicated_rows(df.limit(0)) == 0
+
+
+def test_repeated_join_rows_are_counted_from_both_sides(spark):
+    left = spark.createDataFrame([(7, "a", None), (7, "a", None), (7, None, "a"), (None, "b", "b"), (8, "c", "c")], "k long, v string, w string")
+    right = spark.createDataFrame([("7", 1), ("7", 1), ("7", 2), (None, 3), (None, 3), ("9", 4)], "k string, n long")
+    full = full_join(left, right, ["k"])
+    assert repeated_join_rows(left, right, ["k"], full.count()) == duplicated_rows(full) == 6
+    assert repeated_join_rows(left.limit(0), right, ["k"], 0) == 0

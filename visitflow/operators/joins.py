@@ -114,6 +114,28 @@ def duplicated_rows(df: DataFrame) -> int:
     return int(row["rows"]) - int(row["distinct"])
 
 
+def _digest(cols: list[Column]) -> Column:
+    """128 bits that stand for the values of simple columns; hashes skip nulls, so these are flagged."""
+    flagged = [part for c in cols for part in (c, c.isNull())]
+    return F.struct(*[F.xxhash64(F.lit(seed), *flagged).alias(f"h{seed}") for seed in (1, 2)])
+
+
+def repeated_join_rows(left: DataFrame, right: DataFrame, keys: list[str], joined_rows: int) -> int:
+    """Rows minus distinct rows of ``full_join(left, right, keys)``, which has ``joined_rows`` rows.
+
+    Each distinct left row of a key meets each distinct right row once, so counting these on both
+    sides is enough. The joined rows, often many times more, are never grouped.
+    """
+    sides = []
+    for df, count in ((left, "lefts"), (right, "rights")):
+        key = [_text_key(df, k) for k in keys]
+        rest = [df[c] for c in df.columns if c not in keys]
+        rows = df.select(_digest(key).alias("key"), _digest([*key, *rest]).alias("row")).distinct()
+        sides.append(rows.groupBy("key").agg(F.count("*").alias(count)))
+    distinct = sides[0].join(sides[1], "key").agg(F.sum(F.col("lefts") * F.col("rights"))).first()[0]
+    return joined_rows - (distinct or 0)
+
+
 @dataclass
 class JoinAudit:
     """One audit record of a join."""

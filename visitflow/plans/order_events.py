@@ -31,6 +31,7 @@ from visitflow.operators.joins import (
     duplicated_rows,
     full_join,
     project,
+    repeated_join_rows,
 )
 from visitflow.operators.orders import (
     build_items,
@@ -151,16 +152,14 @@ def run_order_events(
     join_audit = None
     if audit:
         joined_at = datetime.now(timezone.utc)
-        left_rows, right_rows, full_rows, repeats = run_concurrently(
-            left.count, right.count, full.count, lambda: duplicated_rows(full)
-        )
+        left_rows, right_rows, full_rows = run_concurrently(left.count, right.count, full.count)
         join_audit = JoinAudit(
             df1_shape=(left_rows, len(left.columns)),
             df2_shape=(right_rows, len(right.columns)),
             join_columns=list(JOIN_KEYS),
             output_columns=list(OUTPUT_COLUMNS),
             result_shape=(full_rows, len(full.columns)),
-            duplicated_rows=repeats,
+            duplicated_rows=repeated_join_rows(left, right, JOIN_KEYS, full_rows),
         )
         audit_ops.append_join_log(workspace, join_audit, joined_at)
 
