@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import audit as audit_ops
-from visitflow.operators.joins import JoinAudit, check_inputs, duplicated_rows, full_join, project
+from visitflow.operators.joins import JoinAudit, check_inputs, full_join, project, repeated_join_rows
 from visitflow.plans.order_events import (
     EVENT_SOURCE,
     JOIN_KEYS,
@@ -45,13 +45,14 @@ def append_order_events(
     audit_ops.append_import_logs(work, [event_log, order_log])
     check_inputs(left, right, JOIN_KEYS, OUTPUT_COLUMNS)
     full = work.replace("order_join_full", full_join(left, right, JOIN_KEYS))
+    full_rows = full.count()
     audit = JoinAudit(
         df1_shape=(event_log["row_count"], len(left.columns)),
         df2_shape=(order_log["row_count"], len(right.columns)),
         join_columns=list(JOIN_KEYS),
         output_columns=list(OUTPUT_COLUMNS),
-        result_shape=(full.count(), len(full.columns)),
-        duplicated_rows=duplicated_rows(full),
+        result_shape=(full_rows, len(full.columns)),
+        duplicated_rows=repeated_join_rows(left, right, JOIN_KEYS, full_rows),
     )
     audit_ops.append_join_log(work, audit)
     result = with_purchase_flag(project(full, OUTPUT_COLUMNS))
