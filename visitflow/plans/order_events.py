@@ -28,7 +28,6 @@ from visitflow.operators.flatten import event_extract, flatten_sessions
 from visitflow.operators.joins import (
     JoinAudit,
     check_inputs,
-    duplicated_rows,
     full_join,
     project,
     repeated_join_rows,
@@ -216,6 +215,7 @@ def audited_visit_join(spark: SparkSession, data_dir: str, workspace: Workspace
     left, right = ws.replace_all({"event_extract": left, "order_extract": right}).values()
     full = ws.replace("visit_join_full", full_join(left, right, keys))
     result = project(full, output)
+    full_rows = full.count()
     audit_ops.append_join_log(
         ws,
         JoinAudit(
@@ -223,8 +223,8 @@ def audited_visit_join(spark: SparkSession, data_dir: str, workspace: Workspace
             df2_shape=(right.count(), len(right.columns)),
             join_columns=keys,
             output_columns=output,
-            result_shape=(full.count(), len(full.columns)),
-            duplicated_rows=duplicated_rows(full),
+            result_shape=(full_rows, len(full.columns)),
+            duplicated_rows=repeated_join_rows(left, right, keys, full_rows),
         ),
     )
     return result
