@@ -3,6 +3,7 @@ import math
 
 import pytest
 
+from visitflow.sources import sinks
 from visitflow.sources.sinks import append_text_table, as_text, export_csv, read_csv_export
 
 
@@ -38,3 +39,12 @@ def test_csv_round_trip(spark, workspace):
     want = sorted([(str(i), v) for i, v in enumerate(values)] * 2)
     assert got == want
     assert as_text(df).columns == ["v", "i"]
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, workspace, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10, raising=False)
+    path = workspace.path("small_files")
+    export_csv(spark.range(35).coalesce(1), path)
+    back = read_csv_export(spark, path, ["id"])
+    assert len(back.inputFiles()) == 4
+    assert sorted(int(r.id) for r in back.collect()) == list(range(35))

@@ -103,6 +103,10 @@ CSV_READ_OPTIONS = {
 }
 
 
+# A file whose values may hold line breaks is read by one task, so no file gets more rows than this.
+CSV_FILE_ROWS = 1_000_000
+
+
 def export_csv(df: DataFrame, path: str, append: bool = False) -> None:
     """Write a folder of CSV files, each with a header line; overwrite or add files.
 
@@ -110,7 +114,8 @@ def export_csv(df: DataFrame, path: str, append: bool = False) -> None:
     files and never rewrites earlier ones. Failures raise.
     """
     text = as_text(df)
-    text.write.mode("append" if append else "overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = text.write.mode("append" if append else "overwrite").option("maxRecordsPerFile", CSV_FILE_ROWS)
+    writer.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
