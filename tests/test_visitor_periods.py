@@ -170,3 +170,8 @@ def test_listing_clicks(spark, sf001, visits):
     got = listings.listing_clicks_report(spark, sf001).collect()
     assert sum(clicks.values()) > 10
     assert bag(got) == bag(want)
+
+
+def test_listings_are_settled_inside_a_visit(spark, sf001):
+    plan = listings.listings(Sources(spark, sf001).sessions(listings.LISTING_VISITS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "Aggregate" not in plan  # the window removes re-exported visits

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import functools
+import operator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators.dedupe import VISIT_KEY
 from visitflow.operators.visits import PRODUCT_CLICK, is_event_hit, unique_visits, visit_schema
 from visitflow.sources.tables import Sources
 
@@ -16,7 +18,7 @@ def listings(sessions: DataFrame) -> DataFrame:
     """(item_sku, position, clicked) of every SKU that a page of a visit lists.
 
     A SKU listed repeatedly on one page counts at its first place. It is clicked if the visit's next
-    hit that lists or clicks it is a click.
+    hit that lists or clicks it is a click. All this is settled inside the visit's row.
     """
 
     def products(h, at):
@@ -36,13 +38,22 @@ def listings(sessions: DataFrame) -> DataFrame:
         )
         return F.when(clicks | F.coalesce(h["type"] == "PAGE", F.lit(False)), F.array_compact(placed)).otherwise(F.array())
 
-    entries = F.flatten(F.transform("hits", products))
-    rows = unique_visits(sessions, {"entries": entries}).select(*VISIT_KEY, F.explode("entries").alias("entry"))
-    rows = rows.select(*VISIT_KEY, "entry.*").groupBy(*VISIT_KEY, "item_sku", "hit")
-    rows = rows.agg(F.min("position").alias("position"), F.first("click").alias("click"))
-    following = F.lead("click").over(Window.partitionBy(*VISIT_KEY, "item_sku").orderBy("hit"))
-    rows = rows.withColumn("clicked", F.coalesce(following, F.lit(False)).cast("long"))
-    return rows.where("not click").select("item_sku", "position", "clicked")
+    def same(a, b, *fields):
+        return F.coalesce(functools.reduce(operator.and_, [a[f] == b[f] for f in fields]), F.lit(False))
+
+    def before(i):
+        return F.when(i > 0, F.get("entries", i - 1))
+
+    def listing(e, i):
+        after = F.get("entries", i + 1)
+        clicked = same(e, after, "item_sku") & F.coalesce(after["click"], F.lit(False))
+        fields = [e["item_sku"].alias("item_sku"), e["position"].alias("position"), clicked.cast("long").alias("clicked")]
+        return F.when(~e["click"], F.struct(*fields))
+
+    rows = sessions.withColumn("entries", F.array_sort(F.flatten(F.transform("hits", products))))
+    rows = rows.withColumn("entries", F.filter("entries", lambda e, i: ~same(e, before(i), "item_sku", "hit")))
+    rows = unique_visits(rows, {"listed": F.array_compact(F.transform("entries", listing))})
+    return rows.select(F.explode("listed").alias("listed")).select("listed.*")
 
 
 def listing_clicks(sessions: DataFrame) -> DataFrame:
