@@ -32,13 +32,13 @@ from visitflow.llm.components import connected_components
 from visitflow.llm.documents import apart
 from visitflow.llm.fragments import deal, gather, runs, starts_group
 from visitflow.llm.textbytes import BLOCK_BYTES, Texts, mix, pieces, shingles
+from visitflow.operators.marks import marked
 from visitflow.sources.workspace import Workspace
 
 PERCENT = 75
 NEAR_PERCENT = 2 * PERCENT - 100  # two texts that link with each other or a third are this similar
 BLOCK_TEXTS = 1024
 FRAGMENT_COLUMNS = 2048
-MARKS = 1 << 24
 DEALT = "fragment int, set_id binary, times binary, value binary"
 _DEALT = {"set_id": np.int64, "times": np.uint32, "value": np.uint32}
 RANKED = f"{DEALT}, rank binary, source int"
@@ -323,24 +323,6 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
-def _marked(rows: DataFrame, key: str, marks: DataFrame) -> DataFrame:
-    """``rows`` with ``marked``: false where ``key`` is surely not among the keys (row) of ``marks``.
-
-    MARKS bits stand for all keys, 64 to a row of the broadcast table. Rows that surely have no
-    match need no shuffle; the more keys there are, the more rows pass as possible ones.
-    """
-
-    def word(key: str) -> Column:
-        return F.shiftright(F.pmod(key, F.lit(MARKS)), 6)
-
-    def bit(key: str) -> str:
-        return f"shiftleft(1L, cast(pmod({key}, 64) as int))"
-
-    bits = marks.groupBy(word("row").alias("__word")).agg(F.expr(f"bit_or({bit('row')})").alias("__bits"))
-    rows = rows.withColumn("__word", word(key)).join(F.broadcast(bits), "__word", "left")
-    return rows.withColumn("marked", F.expr(f"coalesce(__bits & {bit(key)}, 0) <> 0")).drop("__word", "__bits")
-
-
 def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     """(row, doc_id, n_shingles, component_id, component) of every document.
 
@@ -381,7 +363,7 @@ def link_similar(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     dealt = source.select("text").mapInArrow(deal_texts, DEALT)
     left = classes.join(_with_partners(dealt, parts), F.col("set_id") == F.col("__set")).where(_enough("shared", "size"))
     left = work.replace("candidates", left.select("row"))
-    texts = _marked(source.select("row", "text"), "row", left).where("marked").join(left, "row").select("text")
+    texts = marked(source.select("row", "text"), "row", left).where("marked").join(left, "row").select("text")
     sets = work.replace("sets", texts.mapInArrow(spell_out, "set_id long, hashes binary"))
 
     ranked = sets.mapInArrow(deal_known, DEALT).groupBy("fragment").applyInArrow(lambda t: _rank_values(t, parts), RANKED)
@@ -524,7 +506,7 @@ def keep_one_of_each(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
     crowd = linked.join(groups, "group").select("row")
     rows, back = apart(docs.withColumn("__row", _row_key()), "__row")
     names = ["__row", *rows.columns[:-1]]
-    rows = _marked(rows, "__row", crowd)
+    rows = marked(rows, "__row", crowd)
     alone = rows.where("not marked").select(*names)
     # A few documents of no group pass as marked, too: they are their own best.
     kept = linked.join(groups, "group", "left").where("best is null or best = row").select(F.col("row").alias("__row"))
