@@ -7,6 +7,7 @@ import made_up
 from helpers import bag
 from made_up import hit
 from visitflow.operators import dedupe
+from visitflow.plans import order_events
 
 
 @pytest.fixture
@@ -36,3 +37,18 @@ def test_only_repeated_visits_are_sorted_with_their_hits(spark, sorted_rows):
     kept = dedupe.dedupe_visits(exported).drop("hit_count")
     assert bag(kept.collect()) == bag(once.collect())
     assert 6 <= sum(sorted_rows) < 12
+
+
+def test_a_large_day_is_written_in_several_files(spark, workspace, monkeypatch):
+    monkeypatch.setattr(order_events, "DAY_FILE_ROWS", 100)
+    # A day of 1,000 rows, one of 10 rows and 5 rows without a time.
+    day = F.when(F.col("id") < 1000, "2026-07-01").when(F.col("id") < 1010, "2026-07-02")
+    events = spark.range(1015).withColumn("event_timestamp_utc", day.cast("timestamp"))
+    loaded = order_events.load_by_day(events, workspace, "daily")
+    stored = workspace.read("daily").groupBy("load_date", F.input_file_name().alias("file")).count()
+    files = {}
+    for row in stored.collect():
+        files.setdefault(str(row.load_date), []).append(row["count"])
+    assert sorted(loaded.select("id").toPandas()["id"]) == list(range(1010))
+    assert len(files["2026-07-01"]) > 4 and max(files["2026-07-01"]) < 500
+    assert files["2026-07-02"] == [10] and files["None"] == [5]

@@ -249,6 +249,10 @@ def order_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(events.select(*PREVIEW_ORDER)).select(*events.columns)
 
 
+# About as many rows as a task holds in memory at once when it writes days.
+DAY_FILE_ROWS = 500_000
+
+
 def load_by_day(events: DataFrame, workspace: Workspace, target: str) -> DataFrame:
     """Replace, in a target divided by ``load_date``, exactly the dates ``events`` produces.
 
@@ -256,12 +260,18 @@ def load_by_day(events: DataFrame, workspace: Workspace, target: str) -> DataFra
     when the write commits, so a run that stops part way changes nothing, a rerun completes
     every date, and no date keeps rows of two runs. Other dates are left alone.
 
-    Rows are computed once, into a staging table. Rebalancing by date gives each day few files
-    and spreads a large day over as many tasks as its size needs.
+    Rows are computed once, into a staging table. A task sorts its rows by date before it writes
+    them, so the number of tasks grows with the rows: a small day is one file, and a large day is
+    spread over as many files as its rows need.
     """
     staged = workspace.replace(f"{target}_staged", events.withColumn("load_date", utc_date("event_timestamp_utc")))
+    files = F.ceil(F.count("*") / DAY_FILE_ROWS).alias("files")
+    days = staged.groupBy(F.col("load_date").alias("day")).agg(files)
+    file = F.pmod(F.xxhash64(*staged.columns), F.coalesce("files", F.lit(1)))
+    spread = staged.join(F.broadcast(days), F.col("load_date") == F.col("day"), "left")
     (
-        staged.hint("rebalance", F.col("load_date"))
+        spread.repartition(1 + staged.count() // DAY_FILE_ROWS, "load_date", file)
+        .select(*staged.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date")
