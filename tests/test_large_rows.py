@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 import made_up
 from helpers import bag
 from made_up import hit
+from visitflow import schemas
 from visitflow.operators import dedupe
-from visitflow.plans import order_events
+from visitflow.plans import order_events, prices
 
 
 @pytest.fixture
@@ -39,6 +40,24 @@ def test_only_repeated_visits_are_sorted_with_their_hits(spark, sorted_rows):
     assert 6 <= sum(sorted_rows) < 12
 
 
+def test_pricing_events_sorts_only_repeated_visits(spark, sorted_rows, workspace, tmp_path):
+    _, exported = exported_twice(spark)
+    exported.write.parquet(f"{tmp_path}/ga_sessions.parquet")
+    row = {
+        "event_timestamp_utc": "2026-07-01 00:00:00.000000 UTC",
+        "event_action": "Add to Cart",
+        "item_sku": "x",
+        "item_category_l1": "Home",
+        "item_price": "7",
+    }
+    keys = exported.where("fullVisitorId in ('v8', 'v20')").select("fullVisitorId", "visitId").distinct()
+    carts = [{**row, "visitor_id": k.fullVisitorId, "visit_id": str(k.visitId)} for k in keys.collect()]
+    spark.createDataFrame(carts, schemas.TRANSACTIONS).write.parquet(f"{tmp_path}/transactions.parquet")
+    priced = prices.order_events_priced_report(spark, str(tmp_path), workspace).collect()
+    assert sorted((r.user_id, r.item_sku, r.item_price) for r in priced) == [("v20", "x", 7), ("v8", "x", 7)]
+    assert 6 <= sum(sorted_rows) < 12
+
+
 def test_a_large_day_is_written_in_several_files(spark, workspace, monkeypatch):
     monkeypatch.setattr(order_events, "DAY_FILE_ROWS", 100)
     # A day of 1,000 rows, one of 10 rows and 5 rows without a time.
