@@ -137,6 +137,14 @@ def test_ledger_scans_each_text_and_rule_version_once(spark, odd_docs, work):
     assert secret_ledger.redact_secrets(odd_docs, work).count() == odd_docs.count()
 
 
+def test_copies_are_dropped_and_scanned_in_one_python_step(spark):
+    key = "0123456789abcdef" * 2  # made up for the test
+    todo = spark.createDataFrame([(b"a", key, ["hex@1"])] * 3, "blob binary, text string, rules array<string>").coalesce(1)
+    scanned = secret_ledger.scan_blobs(todo)
+    assert [(s.start, s.end) for s in scanned.collect()[0].found] == [(0, 32)] and scanned.count() == 1
+    assert scanned._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs, work):
     rng = random.Random(5)
     rows = [(i, f"s{i % 4}" if i % 9 else None, rng.randint(0, 200)) for i in range(3000)]

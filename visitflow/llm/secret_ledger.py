@@ -87,21 +87,13 @@ class Scanner:
         return found
 
 
-def scan_new(docs: DataFrame, ledger: Workspace, rules: tuple[Rule, ...] = RULES) -> None:
-    """Scan every blob of ``docs`` with the rule versions it has not met, and add to the ledger.
+def scan_blobs(todo: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(blob, rules, found) of (blob, text, rules) rows: the spans that the named rules find in each blob.
 
-    A null text counts as empty. Scanning the same documents again scans nothing.
+    Copies of a blob in one task are scanned once. Dropping them and scanning is one step: two in a
+    row would keep two Python processes alive for each core.
     """
-    scanner, keys = Scanner(rules), [r.key for r in rules]
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select(F.unhex(F.sha2("text", 256)).alias("blob"), "text")
-    texts = texts.mapInArrow(first_of_each, texts.schema).repartition("blob")
-    wanted = F.array(*[F.lit(k) for k in keys])
-    if ledger.exists(LEDGER):
-        met = ledger.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("met"))
-        texts = texts.join(met.hint("shuffle_hash"), "blob", "left")
-        wanted = F.array_except(wanted, F.coalesce("met", F.array().cast("array<string>")))
-    todo = texts.select("blob", "text", wanted.alias("rules")).where(F.size("rules") > 0)
+    scanner = Scanner(rules)
     kind = pa.list_(
         pa.struct(
             [("start", pa.int64()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int64()), ("rule", pa.string())]
@@ -109,13 +101,29 @@ def scan_new(docs: DataFrame, ledger: Workspace, rules: tuple[Rule, ...] = RULES
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in first_of_each(batches):
             blobs, texts, rules = batch.columns
             found = [scanner.scan(t.as_py(), r) for t, r in zip(texts, rules.to_pylist())]
             yield pa.RecordBatch.from_arrays([blobs, rules, pa.array(found, kind)], ["blob", "rules", "found"])
 
-    once = todo.mapInArrow(first_of_each, todo.schema)
-    ledger.append(LEDGER, once.mapInArrow(scan, f"blob binary, rules array<string>, found array<{FINDING}>"))
+    return todo.mapInArrow(scan, f"blob binary, rules array<string>, found array<{FINDING}>")
+
+
+def scan_new(docs: DataFrame, ledger: Workspace, rules: tuple[Rule, ...] = RULES) -> None:
+    """Scan every blob of ``docs`` with the rule versions it has not met, and add to the ledger.
+
+    A null text counts as empty. Scanning the same documents again scans nothing.
+    """
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.select(F.unhex(F.sha2("text", 256)).alias("blob"), "text")
+    texts = texts.mapInArrow(first_of_each, texts.schema).repartition("blob")
+    wanted = F.array(*[F.lit(r.key) for r in rules])
+    if ledger.exists(LEDGER):
+        met = ledger.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("met"))
+        texts = texts.join(met.hint("shuffle_hash"), "blob", "left")
+        wanted = F.array_except(wanted, F.coalesce("met", F.array().cast("array<string>")))
+    todo = texts.select("blob", "text", wanted.alias("rules")).where(F.size("rules") > 0)
+    ledger.append(LEDGER, scan_blobs(todo, rules))
 
 
 def find_secrets(
