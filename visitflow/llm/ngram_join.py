@@ -499,7 +499,9 @@ def keep_one_of_each(docs: DataFrame, work: Workspace, parts: int) -> DataFrame:
 
     Documents without words all stay; rows equal in id and text count as one document.
     """
-    linked = work.replace("linked", link_similar(docs, work, parts).withColumn("group", F.coalesce("component", "row")))
+    steps = Workspace.for_run(docs.sparkSession, "links")
+    linked = work.replace("linked", link_similar(docs, steps, parts).withColumn("group", F.coalesce("component", "row")))
+    steps.delete()  # before whole texts are shuffled
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best")
     groups = linked.groupBy("group").agg(best, F.count("*").alias("rows")).where("rows > 1")
     groups = work.replace("shared_groups", groups.select("group", F.col("best.row").alias("best")))

@@ -37,11 +37,26 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fresh = False  # whether the folder was named for this run
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "Workspace":
         """A fresh folder for one run of a job, under the shared root."""
-        return cls(spark, f"{shared_root(spark)}/visitflow/{job}-{uuid.uuid4().hex[:12]}")
+        work = cls(spark, f"{shared_root(spark)}/visitflow/{job}-{uuid.uuid4().hex[:12]}")
+        work.fresh = True
+        return work
+
+    def delete(self) -> None:
+        """Delete the folder of a run that no longer needs its tables; only ``for_run`` makes such folders.
+
+        They stay where the session has no file system to ask (Spark Connect).
+        """
+        if not self.fresh:
+            raise ValueError(f"{self.root} was not made by this run")
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is not None:
+            folder = jvm.org.apache.hadoop.fs.Path(self.root)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
