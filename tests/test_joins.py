@@ -1,5 +1,6 @@
 import pytest
 
+from visitflow.operators import joins
 from visitflow.operators.joins import check_inputs, duplicated_rows, full_join, project, repeated_join_rows
 
 
@@ -49,3 +50,17 @@ def test_repeated_join_rows_are_counted_from_both_sides(spark):
     full = full_join(left, right, ["k"])
     assert repeated_join_rows(left, right, ["k"], full.count()) == duplicated_rows(full) == 6
     assert repeated_join_rows(left.limit(0), right, ["k"], 0) == 0
+
+
+def test_large_inputs_are_joined_by_more_tasks(spark, monkeypatch):
+    left = spark.createDataFrame([(k % 50 or None, k % 7) for k in range(300)], "k long, v long")
+    right = spark.createDataFrame([(str(k) if k else None, k % 3) for k in range(40)] * 2, "k string, w long")
+    plain = full_join(left, right, ["k"])
+    expected, repeated = sorted(plain.collect(), key=str), duplicated_rows(plain)
+    monkeypatch.setattr(joins, "TASK_ROWS", 20)
+    full = full_join(left.hint("merge"), right, ["k"], rows=380)
+    assert sorted(full.collect(), key=str) == expected
+    assert full.rdd.getNumPartitions() == 20
+    assert repeated_join_rows(left, right, ["k"], len(expected), 380) == repeated > 0
+    strict = full_join(left, right, ["k"], null_safe=False, rows=380)
+    assert sorted(strict.collect(), key=str) == [r for r in expected if r.k is not None]

@@ -19,6 +19,9 @@ from visitflow.functions import key_text
 
 log = logging.getLogger(__name__)
 
+# About as many rows of both sides as one task sorts or groups in memory.
+TASK_ROWS = 1_000_000
+
 
 def repeated_names(df: DataFrame) -> list[str]:
     """Column names that occur more than once (case-insensitively, as Spark resolves them)."""
@@ -46,17 +49,33 @@ def _text_key(df: DataFrame, name: str) -> Column:
     return key_text(df[name], df.schema[name].dataType)
 
 
+def _tasks(df: DataFrame, rows: int | None) -> int:
+    """How many tasks ``rows`` need, or 0 if Spark's own number of shuffle partitions is enough."""
+    tasks = 1 + (rows or 0) // TASK_ROWS
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else 0
+
+
+def _dealt(side: DataFrame, key: str, keys: list[str], tasks: int, null_safe: bool) -> DataFrame:
+    """A side with its keys as one struct named ``key``, dealt out by it. Nulls inside equal structs are equal."""
+    parts = [f"{key}{i}" for i in range(len(keys))]
+    side = side if null_safe else side.dropna(subset=parts)
+    whole = F.struct(*[F.col(part).alias(f"k{i}") for i, part in enumerate(parts)])
+    return side.withColumn(key, whole).drop(*parts).repartition(tasks, key)
+
+
 def full_join(
     left: DataFrame,
     right: DataFrame,
     keys: list[str],
     null_safe: bool = True,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    rows: int | None = None,
 ) -> DataFrame:
     """Inner join on text keys holding each key once and every other column of both sides.
 
     Column order: the left columns (keys as text, clashing names suffixed), then the right
-    non-key columns. The inputs are not changed.
+    non-key columns. The inputs are not changed. With ``rows``, how many both sides have together,
+    large inputs are joined by more tasks, not by larger ones.
     """
     key_set = set(keys)
     left_rest = [c for c in left.columns if c not in key_set]
@@ -75,7 +94,11 @@ def full_join(
     l2 = left.select(*lsel)
     r2 = right.select(*rsel)
     cond = None
-    for i in range(len(keys)):
+    tasks = _tasks(left, rows)
+    if tasks:
+        l2, r2 = _dealt(l2, "__k", keys, tasks, null_safe), _dealt(r2, "__r", keys, tasks, null_safe)
+        cond = l2["__k"] == r2["__r"]
+    for i in range(0 if tasks else len(keys)):
         lk, rk = l2[f"__k{i}"], r2[f"__r{i}"]
         eq = lk.eqNullSafe(rk) if null_safe else (lk == rk)
         cond = eq if cond is None else cond & eq
@@ -83,7 +106,7 @@ def full_join(
     out = []
     for c in left.columns:
         if c in key_set:
-            out.append(F.col(f"__k{keys.index(c)}").alias(c))
+            out.append(F.col(f"__k.k{keys.index(c)}" if tasks else f"__k{keys.index(c)}").alias(c))
         else:
             out.append(F.col(c + suffixes[0] if c in clash else c))
     out += [F.col(c + suffixes[1] if c in clash else c) for c in right_rest]
@@ -120,18 +143,22 @@ def _digest(cols: list[Column]) -> Column:
     return F.struct(*[F.xxhash64(F.lit(seed), *flagged).alias(f"h{seed}") for seed in (1, 2)])
 
 
-def repeated_join_rows(left: DataFrame, right: DataFrame, keys: list[str], joined_rows: int) -> int:
+def repeated_join_rows(
+    left: DataFrame, right: DataFrame, keys: list[str], joined_rows: int, rows: int | None = None
+) -> int:
     """Rows minus distinct rows of ``full_join(left, right, keys)``, which has ``joined_rows`` rows.
 
     Each distinct left row of a key meets each distinct right row once, so counting these on both
-    sides is enough. The joined rows, often many times more, are never grouped.
+    sides is enough. The joined rows, often many times more, are never grouped. ``rows`` is as in ``full_join``.
     """
+    tasks = _tasks(left, rows)
     sides = []
     for df, count in ((left, "lefts"), (right, "rights")):
         key = [_text_key(df, k) for k in keys]
         rest = [df[c] for c in df.columns if c not in keys]
-        rows = df.select(_digest(key).alias("key"), _digest([*key, *rest]).alias("row")).distinct()
-        sides.append(rows.groupBy("key").agg(F.count("*").alias(count)))
+        digests = df.select(_digest(key).alias("key"), _digest([*key, *rest]).alias("row"))
+        digests = digests.repartition(tasks, "key") if tasks else digests
+        sides.append(digests.distinct().groupBy("key").agg(F.count("*").alias(count)))
     distinct = sides[0].join(sides[1], "key").agg(F.sum(F.col("lefts") * F.col("rights"))).first()[0]
     return joined_rows - (distinct or 0)
 

@@ -8,9 +8,10 @@ target table.
 
 Scale notes. The event side is the large one; the order side is only carted item variants.
 The join key includes the visit, so a visitor with a tenth of all rows is spread over many
-keys. Both sides shuffle once on the key; adaptive execution turns the join into a broadcast
-at run time when the order side proves small. The full-width join is written once to the
-run's workspace and both the audit and the output read that table, so the join runs once.
+keys. Both sides shuffle once on the key, to more tasks the more rows they have; adaptive
+execution turns the join into a broadcast at run time when the order side proves small. The
+full-width join is written once to the run's workspace and both the audit and the output read
+that table, so the join runs once.
 """
 
 from __future__ import annotations
@@ -143,7 +144,8 @@ def run_order_events(
     left = event_extract(built["events_unnest"])
     right = order_extract(orders_items_all)
     check_inputs(left, right, JOIN_KEYS, OUTPUT_COLUMNS)
-    joined = full_join(left, right, JOIN_KEYS)
+    left_rows, right_rows = run_concurrently(left.count, right.count)
+    joined = full_join(left, right, JOIN_KEYS, rows=left_rows + right_rows)
     # With auditing, the full-width join is written once and both the audit and the output
     # read it; without, the output is projected straight from the join.
     full = workspace.replace("order_join_full", joined) if audit else joined
@@ -151,14 +153,14 @@ def run_order_events(
     join_audit = None
     if audit:
         joined_at = datetime.now(timezone.utc)
-        left_rows, right_rows, full_rows = run_concurrently(left.count, right.count, full.count)
+        full_rows = full.count()
         join_audit = JoinAudit(
             df1_shape=(left_rows, len(left.columns)),
             df2_shape=(right_rows, len(right.columns)),
             join_columns=list(JOIN_KEYS),
             output_columns=list(OUTPUT_COLUMNS),
             result_shape=(full_rows, len(full.columns)),
-            duplicated_rows=repeated_join_rows(left, right, JOIN_KEYS, full_rows),
+            duplicated_rows=repeated_join_rows(left, right, JOIN_KEYS, full_rows, left_rows + right_rows),
         )
         audit_ops.append_join_log(workspace, join_audit, joined_at)
 
@@ -213,18 +215,19 @@ def audited_visit_join(spark: SparkSession, data_dir: str, workspace: Workspace
     output = ["order_id", "user_id", "item_sku_x", "item_sku_y", "event_action", "item_price"]
     check_inputs(left, right, keys, None)
     left, right = ws.replace_all({"event_extract": left, "order_extract": right}).values()
-    full = ws.replace("visit_join_full", full_join(left, right, keys))
+    left_rows, right_rows = left.count(), right.count()
+    full = ws.replace("visit_join_full", full_join(left, right, keys, rows=left_rows + right_rows))
     result = project(full, output)
     full_rows = full.count()
     audit_ops.append_join_log(
         ws,
         JoinAudit(
-            df1_shape=(left.count(), len(left.columns)),
-            df2_shape=(right.count(), len(right.columns)),
+            df1_shape=(left_rows, len(left.columns)),
+            df2_shape=(right_rows, len(right.columns)),
             join_columns=keys,
             output_columns=output,
             result_shape=(full_rows, len(full.columns)),
-            duplicated_rows=repeated_join_rows(left, right, keys, full_rows),
+            duplicated_rows=repeated_join_rows(left, right, keys, full_rows, left_rows + right_rows),
         ),
     )
     return result

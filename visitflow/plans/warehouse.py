@@ -44,7 +44,8 @@ def append_order_events(
     )
     audit_ops.append_import_logs(work, [event_log, order_log])
     check_inputs(left, right, JOIN_KEYS, OUTPUT_COLUMNS)
-    full = work.replace("order_join_full", full_join(left, right, JOIN_KEYS))
+    rows = event_log["row_count"] + order_log["row_count"]
+    full = work.replace("order_join_full", full_join(left, right, JOIN_KEYS, rows=rows))
     full_rows = full.count()
     audit = JoinAudit(
         df1_shape=(event_log["row_count"], len(left.columns)),
@@ -52,7 +53,7 @@ def append_order_events(
         join_columns=list(JOIN_KEYS),
         output_columns=list(OUTPUT_COLUMNS),
         result_shape=(full_rows, len(full.columns)),
-        duplicated_rows=repeated_join_rows(left, right, JOIN_KEYS, full_rows),
+        duplicated_rows=repeated_join_rows(left, right, JOIN_KEYS, full_rows, rows),
     )
     audit_ops.append_join_log(work, audit)
     result = with_purchase_flag(project(full, OUTPUT_COLUMNS))
